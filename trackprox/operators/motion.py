@@ -67,10 +67,11 @@ def gps_jump_report(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
 
 def clean_positions(typed: DataFrame, area: StudyArea = DEFAULT_AREA,
                     rules: CleaningRules = DEFAULT_RULES,
-                    slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+                    slice_s: int = DEFAULT_SLICE_S, extra: tuple[str, ...] = ()) -> DataFrame:
     """Clean pings: typed lines in the period and circle that pass every row rule and then the
-    GPS jump rule (which sees only those ruled lines). Repeated lines stay repeated."""
-    ruled = ruled_lines(typed, area, rules).select(*CLEAN_COLUMNS)
+    GPS jump rule (which sees only those ruled lines). Repeated lines stay repeated.
+    ``extra`` names further typed columns to carry along."""
+    ruled = ruled_lines(typed, area, rules).select(*CLEAN_COLUMNS, *extra)
     return gps_jump_filter(ruled, rules, slice_s)
 
 
@@ -128,8 +129,11 @@ def track_segments(clean: DataFrame, max_pause_s: int = 1800,
     One row per segment: number from 0, first and last ts, ping count and the sum of
     great-circle steps between consecutive pings inside the segment.
     """
-    base = clean.select("mmsi", "report_id", "ts", "lat", "lon") \
-                .withColumn("__slice", time_slice("ts", slice_s))
+    # Copies of a line share (ts, report_id) and position: count them, keep one row each.
+    base = (clean.groupBy("mmsi", "ts", "report_id")
+                 .agg(F.count(F.lit(1)).alias("__n"), F.first("lat").alias("lat"),
+                      F.first("lon").alias("lon"))
+                 .withColumn("__slice", time_slice("ts", slice_s)))
     prev = with_previous(base, ["mmsi"], _ORDER, ["ts", "lat", "lon"], "__slice",
                          first_flag="__first")
     gap = F.unix_seconds("ts") - F.unix_seconds("prev_ts")
@@ -140,7 +144,7 @@ def track_segments(clean: DataFrame, max_pause_s: int = 1800,
                            "__slice", "segment_no")
     return (numbered.groupBy("mmsi", "segment_no")
                     .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                         F.count(F.lit(1)).alias("n_pings"), F.sum("__step").alias("length_m"))
+                         F.sum("__n").alias("n_pings"), F.sum("__step").alias("length_m"))
                     .select("mmsi", F.col("segment_no").cast("int").alias("segment_no"),
                             "start_ts", "end_ts", "n_pings", "length_m"))
 

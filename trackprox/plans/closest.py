@@ -90,3 +90,40 @@ def stage_counts(raw: DataFrame, clean: DataFrame,
                                        F.col(f"n{i + 1}").alias("n_rows"))
                               for i, name in enumerate(STAGES)]))
     return totals.select(rows)
+
+
+def encounter_tracks(clean: DataFrame, encounter_pairs: DataFrame,
+                     settings: SearchSettings = SearchSettings(), key: str = "rank"
+                     ) -> DataFrame:
+    """Both vessels' clean pings within ``window_min`` of each encounter's ts_a, numbered
+    per side and with offsets in minutes (internal columns kept for annotation)."""
+    from trackprox.operators.tracks import ordered_trajectories, trajectory_window
+    window_s = int(round(settings.window_min * 60))
+    rows = trajectory_window(clean, encounter_pairs, window_s, key)
+    return ordered_trajectories(rows, key)
+
+
+def run_closest_encounter(raw: DataFrame, settings: SearchSettings = SearchSettings(),
+                          output_dir: str | None = None) -> DataFrame:
+    """The whole search: clean pings kept once, exact pairs, the closest encounter.
+
+    With ``output_dir``, also writes ``report`` (the report text, or the diagnostic text when
+    nothing was found, replacing the previous file), ``tracks`` (both vessels' tracks as
+    Parquet) and ``stage_counts`` (the funnel as Parquet) under that folder.
+    """
+    from trackprox.plans import report as rp
+    clean = clean_table(raw, settings)
+    pairs = exact_pairs(clean, settings)
+    best = closest(pairs, 1)
+    encounter = as_encounters(best)
+    if output_dir:
+        stages = stage_counts(raw, clean, settings)
+        lines = rp.report_lines(rp.report_fields(encounter)).unionByName(
+            rp.diagnostic_lines(rp.diagnostic(stages, pairs, settings.area)))
+        rp.write_text(lines, f"{output_dir.rstrip('/')}/report")
+        tracks = encounter_tracks(clean, best.withColumn("rank", F.lit(1)), settings)
+        (tracks.select("side", "seq", "mmsi", "report_id", "ts", "lat", "lon", "sog",
+                       "offset_min")
+               .write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/tracks"))
+        stages.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/stage_counts")
+    return encounter

@@ -3,18 +3,35 @@
 Each job takes a Spark session and the folder holding the tables (``ais_positions``,
 ``vessel_static``, ``encounter_reviews``, ``study_areas`` as Parquet) and returns a lazy
 DataFrame. Defaults are those of the December 2021 study: the 50 nautical mile circle around
-55.225 N, 14.245 E, pairs within 500 m and 120 s.
+55.225 N, 14.245 E, December 2021, pairs 0.5 to 500 m and at most 120 s apart.
+
+Jobs that need the clean pings keep them once (a reliable checkpoint in the session's
+checkpoint folder). When the session sets ``trackprox.output.dir``, the closest-encounter
+job also writes its report, tracks and funnel there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackprox.operators import filters, motion
+from trackprox.functions.geo import great_circle_m
+from trackprox.functions.names import display_name as display_name_col
+from trackprox.functions.timefmt import micros_between, utc_day
+from trackprox.operators import encounters as enc
+from trackprox.operators import filters as fl
+from trackprox.operators import motion, proximity, quality, sketches, static, tracks
+from trackprox.operators.typed import lenient_cast as lenient_cast_op
 from trackprox.operators.typed import typed_lines
+from trackprox.params import DEFAULT_AREA, BoundedGrid, PairRules
 from trackprox.plans import closest as cl
+from trackprox.plans import report as rp
 from trackprox.sources.positions import read_positions
 
+DEFAULT = cl.SearchSettings()
+ALL_VESSELS = cl.SearchSettings(rules=DEFAULT.rules.with_changes(exclude_names=False))
+DEPLOYED = cl.SearchSettings(pairs=PairRules(max_s=60), grid=BoundedGrid(cell_deg=0.002))
+
 
 def _table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,14 +45,127 @@ def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_lines(positions(spark, data_dir))
 
 
-def clean(spark: SparkSession, data_dir: str,
-          settings: cl.SearchSettings = cl.SearchSettings()) -> DataFrame:
+def clean(spark: SparkSession, data_dir: str, settings: cl.SearchSettings = DEFAULT
+          ) -> DataFrame:
     return cl.clean_table(positions(spark, data_dir), settings)
 
 
-def closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest encounter of two moving vessels, default period and area."""
-    return cl.closest_encounter(clean(spark, data_dir))
+def pairs(spark: SparkSession, data_dir: str, settings: cl.SearchSettings = DEFAULT
+          ) -> DataFrame:
+    return cl.exact_pairs(clean(spark, data_dir, settings), settings)
+
+
+def ruled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.ruled_lines(typed(spark, data_dir)).select(*motion.CLEAN_COLUMNS)
+
+
+# ---- raw lines, casts and single filters -------------------------------------------------
+
+def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with id, position, speed and course cast leniently (bad text -> NULL)."""
+    return lenient_cast_op(positions(spark, data_dir))
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report times in three spellings parsed as UTC, NULL when none fits."""
+    return typed(spark, data_dir).select("report_id", "ts_raw", "ts")
+
+
+def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines in the closed analysis period."""
+    return fl.time_range_filter(typed(spark, data_dir)).select("report_id", "mmsi", "ts")
+
+
+def bounding_box_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines inside the degree box around the analysis circle."""
+    return fl.bounding_box_filter(typed(spark, data_dir)).select("report_id", "lat", "lon")
+
+
+def radius_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines within 50 nautical miles of the centre, with their distance in km."""
+    return fl.radius_filter(typed(spark, data_dir), with_distance=True) \
+             .select("report_id", "lat", "lon", "dist_km")
+
+
+def haversine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle metres from the analysis centre to every typed line."""
+    a = DEFAULT_AREA
+    return typed(spark, data_dir).select(
+        "report_id", "lat", "lon",
+        great_circle_m(F.lit(a.center_lat), F.lit(a.center_lon), "lat", "lon").alias("dist_m"))
+
+
+def valid_position_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with an id and a position on the globe."""
+    return fl.valid_position_filter(typed(spark, data_dir)) \
+             .select("report_id", "mmsi", "ts", "lat", "lon")
+
+
+def sentinel_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines without the not-available position sentinels."""
+    return fl.sentinel_filter(typed(spark, data_dir)) \
+             .select("report_id", "mmsi", "ts", "lat", "lon")
+
+
+def speed_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines at most 50 knots (or without a speed)."""
+    return fl.speed_outlier_filter(typed(spark, data_dir)).select("report_id", "mmsi", "ts",
+                                                                  "sog")
+
+
+def moving_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines at least 0.5 knots (or without a speed)."""
+    return fl.moving_filter(typed(spark, data_dir)).select("report_id", "mmsi", "ts", "sog")
+
+
+def nav_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines whose status is not anchored, moored, aground or not under command."""
+    return fl.nav_status_filter(typed(spark, data_dir)).select("report_id", "mmsi", "ts",
+                                                               "nav_status")
+
+
+def transmitter_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines not sent by base stations or aids to navigation."""
+    return fl.transmitter_type_filter(typed(spark, data_dir)) \
+             .select("report_id", "mmsi", "ts", "mobile_type")
+
+
+def name_exclusion_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines whose name does not contain 'rescue' (NULL names kept)."""
+    return fl.name_exclusion_filter(typed(spark, data_dir)).select("report_id", "mmsi", "ts",
+                                                                   "name")
+
+
+def display_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display form of every distinct (vessel, raw name)."""
+    t = typed(spark, data_dir).filter(F.col("mmsi").isNotNull()).select("mmsi", "name") \
+                              .distinct()
+    return t.withColumn("display_name", display_name_col("name", "mmsi"))
+
+
+# ---- per-vessel motion -------------------------------------------------------------------
+
+def previous_fix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ruled line with the same vessel's previous ruled position and time."""
+    return motion.previous_fix(ruled(spark, data_dir)) \
+                 .select("report_id", "mmsi", "ts", "prev_ts", "prev_lat", "prev_lon")
+
+
+def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ruled line's step from the previous ruled line: metres, hours and knots."""
+    return motion.implied_speed(ruled(spark, data_dir)) \
+                 .select("report_id", "mmsi", "ts", "step_m", "gap_h", "implied_kn")
+
+
+def gps_jump_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ruled lines that survive the one-pass GPS jump rule (the clean pings)."""
+    return motion.gps_jump_filter(ruled(spark, data_dir)) \
+                 .select("report_id", "mmsi", "ts", "lat", "lon")
+
+
+def gps_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ruled lines removed by the jump rule, with what condemned them."""
+    return motion.gps_jump_report(ruled(spark, data_dir))
 
 
 def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +173,277 @@ def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return motion.clean_positions(typed(spark, data_dir))
 
 
+def spike_removal_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ruled lines after removing isolated spikes round by round until none remain."""
+    return motion.remove_spikes(ruled(spark, data_dir))
+
+
+def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean tracks split where reporting pauses for more than 30 minutes."""
+    return motion.track_segments(clean(spark, data_dir))
+
+
+def vessel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel and day: pings, first and last report, distance sailed and top speed."""
+    return motion.vessel_daily_summary(clean(spark, data_dir))
+
+
+# ---- pairs and encounters ----------------------------------------------------------------
+
 def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pairs: two vessels' clean pings 0.5 to 500 m and at most 120 s apart."""
-    return cl.exact_pairs(clean(spark, data_dir))
+    return pairs(spark, data_dir)
+
+
+def proximity_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs found by the original coarse candidate grid (0.01 degree cells, 120 s)."""
+    return pairs(spark, data_dir, cl.SearchSettings(grid=BoundedGrid()))
+
+
+def dedupe_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per pair key with the number of ping pairs behind it and the kept one."""
+    c = clean(spark, data_dir)
+    bound = proximity.max_abs_latitude(DEFAULT_AREA.center_lat, DEFAULT_AREA.radius_m)
+    d = proximity.dedupe_pairs(proximity.near_ping_pairs(c, DEFAULT.pairs, bound),
+                               with_count=True)
+    return d.select("mmsi_a", "mmsi_b", "ts_a", "ts_b", "n_ping_pairs", "report_id_a",
+                    "report_id_b", "distance_m")
+
+
+def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single closest exact pair, all pair columns."""
+    return proximity.closest(pairs(spark, data_dir), 1)
+
+
+def event_time_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exact pair's event time, halfway between its report times."""
+    return pairs(spark, data_dir).select("mmsi_a", "mmsi_b", "ts_a", "ts_b", "event_ts")
+
+
+def event_position_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exact pair's event position, the mean of its two positions."""
+    return proximity.with_midpoint(pairs(spark, data_dir)) \
+                    .select("mmsi_a", "mmsi_b", "ts_a", "ts_b", "event_lat", "event_lon")
+
+
+def closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter of two moving vessels, default period and area.
+
+    Writes the report, tracks and funnel when ``trackprox.output.dir`` is set.
+    """
+    out = spark.conf.get("trackprox.output.dir", None)
+    return cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, out)
+
+
+def closest_encounter_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter with 60 s tolerance and the 0.002 degree candidate grid."""
+    return cl.closest_encounter(clean(spark, data_dir, DEPLOYED), DEPLOYED)
+
+
+def closest_encounter_all_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter with the rescue-name rule switched off."""
+    return cl.closest_encounter(clean(spark, data_dir, ALL_VESSELS), ALL_VESSELS)
+
+
+def top_k_encounters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten vessel pairs that came closest, ranked, in report form."""
+    top = enc.top_k_pairs(pairs(spark, data_dir), k)
+    return cl.as_encounters(top).join(top.select("rank", *proximity.PAIR_KEY),
+                                      list(proximity.PAIR_KEY)) \
+             .select("rank", *cl.ENCOUNTER_COLUMNS)
+
+
+def vessel_pair_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel pair: how often, how close and over what time."""
+    return enc.vessel_pair_summary(pairs(spark, data_dir))
+
+
+def daily_closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter of each day."""
+    d = enc.daily_closest(pairs(spark, data_dir))
+    return cl.as_encounters(d).join(d.select("day", *proximity.PAIR_KEY),
+                                    list(proximity.PAIR_KEY)) \
+             .select("day", *cl.ENCOUNTER_COLUMNS)
+
+
+def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel pair's pairs grouped into episodes of continued proximity."""
+    return enc.encounter_episodes(pairs(spark, data_dir))
+
+
+def sustained_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessel pairs within 500 m for at least 30 minutes (rescue rule off)."""
+    return enc.sustained_encounters(pairs(spark, data_dir, ALL_VESSELS))
+
+
+def vessel_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel: distinct partners, pair rows and the closest distance."""
+    return enc.vessel_encounter_counts(pairs(spark, data_dir))
+
+
+def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels linked by chains of close encounters, with group id and size."""
+    return enc.connected_groups(pairs(spark, data_dir))
+
+
+def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings and distinct vessels per day and 0.01 degree cell."""
+    return enc.traffic_density(clean(spark, data_dir))
+
+
+def area_closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest encounter in each study area, with the area's own circle and period.
+
+    The areas table is small and fixed (one row per study area): its rows become the
+    parameters of one search per area, and the results are combined.
+    """
+    from trackprox.params import StudyArea
+    areas = spark.read.parquet(_table(data_dir, "study_areas")).select(
+        "area_id", "center_lat", "center_lon", "radius_nm",
+        F.date_format(F.to_utc_timestamp("period_start", spark.conf.get(
+            "spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss").alias("start"),
+        F.date_format(F.to_utc_timestamp("period_end", spark.conf.get(
+            "spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss").alias("end"))
+    raw = positions(spark, data_dir)
+    out = None
+    for a in areas.orderBy("area_id").toLocalIterator():
+        area = StudyArea(a["center_lat"], a["center_lon"], a["radius_nm"] * 1852.0,
+                         a["start"], a["end"])
+        s = cl.SearchSettings(area=area)
+        one = cl.closest_encounter(cl.clean_table(raw, s), s) \
+                .select(F.lit(a["area_id"]).cast("long").alias("area_id"),
+                        *cl.ENCOUNTER_COLUMNS)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+# ---- tracks and report -------------------------------------------------------------------
+
+def _top_pairs(spark: SparkSession, data_dir: str, k: int):
+    c = clean(spark, data_dir)
+    return c, enc.top_k_pairs(cl.exact_pairs(c), k)
+
+
+def trajectory_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both vessels' clean pings within 10 minutes of each of the ten closest encounters."""
+    c, top = _top_pairs(spark, data_dir, 10)
+    return tracks.trajectory_window(c, top, 600).select(
+        "rank", "side", "report_id", "mmsi", "ts", "lat", "lon", "sog")
+
+
+def ordered_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten encounters' tracks numbered in time order and counted."""
+    c, top = _top_pairs(spark, data_dir, 10)
+    rows = tracks.trajectory_window(c, top, 600)
+    return tracks.ordered_trajectories(rows).select(
+        "rank", "side", "seq", "n_points", "report_id", "ts", "offset_min")
+
+
+def _closest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = clean(spark, data_dir)
+    best = proximity.closest(cl.exact_pairs(c), 1).withColumn("rank", F.lit(1))
+    return cl.encounter_tracks(c, best)
+
+
+def encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both vessels' clean tracks from 10 minutes before to 10 minutes after the closest
+    encounter, numbered per side."""
+    return _closest_tracks(spark, data_dir).select(
+        "side", "seq", "mmsi", "report_id", "ts", "lat", "lon", "sog", "offset_min")
+
+
+def trajectory_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plot labels for the closest encounter's two tracks."""
+    return tracks.trajectory_annotations(_closest_tracks(spark, data_dir))
+
+
+def encounter_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve labelled fields of the closest-encounter report."""
+    return rp.report_fields(cl.closest_encounter(clean(spark, data_dir)))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after loading, the period filter, the area filter and cleaning."""
+    raw = positions(spark, data_dir)
+    return cl.stage_counts(raw, cl.clean_table(raw, DEFAULT), DEFAULT)
+
+
+def empty_result_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the closest-encounter search returned nothing (or 'ok')."""
+    raw = positions(spark, data_dir)
+    c = cl.clean_table(raw, DEFAULT)
+    return rp.diagnostic(cl.stage_counts(raw, c, DEFAULT), cl.exact_pairs(c), DEFAULT.area)
+
+
+# ---- data quality ------------------------------------------------------------------------
+
+def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines unusable at all, with the first reason."""
+    raw = positions(spark, data_dir).withColumn("mmsi_raw", F.col("mmsi"))
+    return quality.quarantine_bad_reports(typed_lines(raw))
+
+
+def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per distinct report (earliest arrival wins)."""
+    return quality.dedupe_reports(positions(spark, data_dir))
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines charged to the first cleaning rule that drops them."""
+    raw = positions(spark, data_dir)
+    return quality.reject_reason_counts(typed_lines(raw), cl.clean_table(raw, DEFAULT))
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank, unreadable and distinct values of each raw column."""
+    return quality.column_quality_profile(positions(spark, data_dir))
+
+
+def late_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, unparseable times, earlier-day reports, largest delay."""
+    return quality.late_report_summary(typed(spark, data_dir))
+
+
+# ---- sketches ----------------------------------------------------------------------------
+
+def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay percentiles per report day."""
+    return sketches.feed_latency_quantiles(typed(spark, data_dir))
+
+
+def approx_distinct_vessels_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct vessels with clean pings per day."""
+    return sketches.approx_distinct_vessels_per_day(clean(spark, data_dir))
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile speed per ship type of the line."""
+    c = motion.clean_positions(typed(spark, data_dir), extra=("ship_type",))
+    return sketches.approx_speed_quantiles(c)
+
+
+# ---- static reports ----------------------------------------------------------------------
+
+def vessel_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_table(data_dir, "vessel_static"))
+
+
+def static_latest_per_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest static report of each vessel."""
+    return static.latest_per_vessel(vessel_static(spark, data_dir))
+
+
+def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's names with validity intervals."""
+    return static.name_history(vessel_static(spark, data_dir))
+
+
+def positions_with_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ping with the static report current at its time."""
+    c = clean(spark, data_dir).select("report_id", "mmsi", "ts")
+    return static.attach_static(c, vessel_static(spark, data_dir))
+
+
+def static_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels whose static reports disagree or carry an invalid IMO number."""
+    return static.static_conflicts(vessel_static(spark, data_dir))
