@@ -81,8 +81,11 @@ def attach_static(pings: DataFrame, reports: DataFrame, carry=("static_id", "shi
     order = ["__t", "__kind", "__sid"]
     in_slice = (Window.partitionBy("mmsi", "__slice").orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last_rep = (both.filter(F.col("__kind") == 0).groupBy("mmsi", "__slice")
-                    .agg(F.max_by("__rep", F.struct(*order)).alias("__end")))
+    # Every (vessel, slice) that holds a ping or a report, with its last report if any.
+    is_rep = F.col("__kind") == 0
+    last_rep = (both.groupBy("mmsi", "__slice")
+                    .agg(F.max_by(F.when(is_rep, F.col("__rep")),
+                                  F.when(is_rep, F.struct(*order))).alias("__end")))
     across = (Window.partitionBy("mmsi").orderBy("__slice")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = last_rep.select("mmsi", "__slice",

@@ -150,3 +150,402 @@ PROXIMITY_JOIN_SQL = with_ctes(*CLEAN_CHAIN, pairs_cte()) + "SELECT * FROM pairs
 
 CLOSEST_ENCOUNTER_SQL = (with_ctes(*CLEAN_CHAIN, pairs_cte())
                          + f"SELECT {ENCOUNTER_SELECT} FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1")
+
+
+# ---- raw lines, casts and single filters -------------------------------------------------
+
+def _utc(x: str) -> str:
+    return f"timezone('UTC', {x})"
+
+
+LENIENT_CAST_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, src_file, {_utc('received_at')} AS received_at, ts_raw, mobile_type,"
+    " mmsi, lat, lon, nav_status, sog, cog, heading, name, ship_type, destination FROM typed")
+
+PARSE_TIMESTAMPS_SQL = with_ctes(TYPED) + "SELECT report_id, ts_raw, ts FROM typed"
+
+TIME_RANGE_FILTER_SQL = with_ctes(TYPED) + f"SELECT report_id, mmsi, ts FROM typed WHERE {PERIOD}"
+
+_HALF_H = A.radius_km / 111.0
+_HALF_W = A.radius_km / (111.0 * __import__("math").cos(__import__("math").radians(A.center_lat)))
+BOUNDING_BOX_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, lat, lon FROM typed WHERE lat BETWEEN {A.center_lat - _HALF_H!r} AND "
+    f"{A.center_lat + _HALF_H!r} AND lon BETWEEN {A.center_lon - _HALF_W!r} AND "
+    f"{A.center_lon + _HALF_W!r}")
+
+_DIST_C = hav_sql(repr(A.center_lat), repr(A.center_lon), "lat", "lon")
+RADIUS_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, lat, lon, {_DIST_C} / 1000.0 AS dist_km FROM typed WHERE {RADIUS}")
+
+HAVERSINE_DISTANCE_SQL = with_ctes(TYPED) + f"SELECT report_id, lat, lon, {_DIST_C} AS dist_m FROM typed"
+
+VALID_POSITION_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, lat, lon FROM typed WHERE {VALID}")
+SENTINEL_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, lat, lon FROM typed WHERE {SENTINEL}")
+SPEED_OUTLIER_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, sog FROM typed WHERE {SPEED_MAX}")
+MOVING_FILTER_SQL = with_ctes(TYPED) + f"SELECT report_id, mmsi, ts, sog FROM typed WHERE {SPEED_MIN}"
+NAV_STATUS_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, nav_status FROM typed WHERE {STATUS}")
+TRANSMITTER_TYPE_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, mobile_type FROM typed WHERE {TRANSMITTER}")
+NAME_EXCLUSION_FILTER_SQL = with_ctes(TYPED) + (
+    f"SELECT report_id, mmsi, ts, name FROM typed WHERE {RESCUE}")
+
+_DISPLAY = ("CASE WHEN name IS NULL OR {s} = '' OR lower({s}) IN ('unknown', 'nan', 'none') "
+            "THEN 'MMSI ' || CAST(mmsi AS VARCHAR) ELSE {s} END").format(s=strip_sql("name"))
+DISPLAY_NAME_SQL = with_ctes(TYPED) + (
+    f"SELECT mmsi, name, {_DISPLAY} AS display_name FROM "
+    "(SELECT DISTINCT mmsi, name FROM typed WHERE mmsi IS NOT NULL)")
+
+# ---- per-vessel motion -------------------------------------------------------------------
+
+PREVIOUS_FIX_SQL = with_ctes(TYPED, ruled_cte(), MOTION) + (
+    "SELECT report_id, mmsi, ts, prev_ts, prev_lat, prev_lon FROM motion")
+IMPLIED_SPEED_SQL = with_ctes(TYPED, ruled_cte(), MOTION) + (
+    "SELECT report_id, mmsi, ts, step_m, gap_h, implied_kn FROM speed")
+GPS_JUMP_FILTER_SQL = with_ctes(*CLEAN_CHAIN) + "SELECT report_id, mmsi, ts, lat, lon FROM clean"
+GPS_JUMP_REPORT_SQL = with_ctes(TYPED, ruled_cte(), MOTION) + (
+    "SELECT report_id, mmsi, ts, prev_ts, CAST(epoch(ts) - epoch(prev_ts) AS BIGINT) AS gap_s,"
+    " step_m, implied_kn FROM speed WHERE NOT (is_first OR gap_h <= 0 OR gap_h > "
+    f"{R.max_gap_h!r} OR implied_kn <= {R.max_implied_kn!r})")
+
+TRACK_SEGMENTS_SQL = with_ctes(*CLEAN_CHAIN) + f"""
+, seq AS (
+  SELECT *, lag(ts) OVER w AS p_ts, lag(lat) OVER w AS p_lat, lag(lon) OVER w AS p_lon
+  FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY ts, report_id)),
+flagged AS (
+  SELECT *, CASE WHEN p_ts IS NULL OR epoch(ts) - epoch(p_ts) > 1800 THEN 1 ELSE 0 END AS st
+  FROM seq),
+numbered AS (
+  SELECT *, sum(st) OVER (PARTITION BY mmsi ORDER BY ts, report_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS seg,
+         CASE WHEN st = 1 THEN 0.0 ELSE {hav_sql('p_lat', 'p_lon', 'lat', 'lon')} END AS step
+  FROM flagged)
+SELECT mmsi, CAST(seg AS INTEGER) AS segment_no, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS n_pings, sum(step) AS length_m
+FROM numbered GROUP BY mmsi, seg"""
+
+VESSEL_DAILY_SUMMARY_SQL = with_ctes(*CLEAN_CHAIN) + f"""
+, d AS (SELECT *, CAST(ts AS DATE) AS day FROM clean),
+s AS (SELECT *, coalesce({hav_sql('lag(lat) OVER w', 'lag(lon) OVER w', 'lat', 'lon')}, 0.0)
+             AS step FROM d WINDOW w AS (PARTITION BY mmsi, day ORDER BY ts, report_id))
+SELECT mmsi, day, count(*) AS n_pings, min(ts) AS first_ts, max(ts) AS last_ts,
+       sum(step) AS distance_m, max(CASE WHEN NOT isnan(sog) THEN sog END) AS max_sog
+FROM s GROUP BY mmsi, day"""
+
+# ---- pairs and encounters ----------------------------------------------------------------
+
+_Q = 500.0 / 1000.0 / 111.0 * 1.5
+
+
+def _bounded_extra(cell: float, q: float = _Q) -> str:
+    return (f" AND abs(floor(epoch(a.ts) / 60) - floor(epoch(b.ts) / 60)) <= 1"
+            f" AND abs(floor(a.lat / {cell!r}) - floor(b.lat / {cell!r})) <= 1"
+            f" AND abs(floor(a.lon / {cell!r}) - floor(b.lon / {cell!r})) <= 1"
+            f" AND abs(a.lat - b.lat) <= {q!r} AND abs(a.lon - b.lon) <= {q!r}")
+
+
+PAIRS_CHAIN = CLEAN_CHAIN + (pairs_cte(),)
+PROXIMITY_JOIN_BOUNDED_SQL = (with_ctes(*CLEAN_CHAIN, pairs_cte(extra=_bounded_extra(0.01)))
+                              + "SELECT * FROM pairs")
+DEDUPE_PAIRS_SQL = with_ctes(*CLEAN_CHAIN, pairs_cte()) + """
+, cnt AS (SELECT mmsi_a, mmsi_b, ts_a, ts_b, count(*) AS n_ping_pairs FROM ppf_pairs
+          GROUP BY ALL)
+SELECT p.mmsi_a, p.mmsi_b, p.ts_a, p.ts_b, c.n_ping_pairs, p.report_id_a, p.report_id_b,
+       p.distance_m
+FROM pairs p JOIN cnt c USING (mmsi_a, mmsi_b, ts_a, ts_b)"""
+CLOSEST_APPROACH_SQL = (with_ctes(*PAIRS_CHAIN)
+                        + f"SELECT * FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1")
+EVENT_TIME_MIDPOINT_SQL = (with_ctes(*PAIRS_CHAIN)
+                           + "SELECT mmsi_a, mmsi_b, ts_a, ts_b, event_ts FROM pairs")
+EVENT_POSITION_MIDPOINT_SQL = with_ctes(*PAIRS_CHAIN) + (
+    "SELECT mmsi_a, mmsi_b, ts_a, ts_b, (lat_a + lat_b) / 2 AS event_lat,"
+    " (lon_a + lon_b) / 2 AS event_lon FROM pairs")
+
+CLOSEST_ENCOUNTER_DEPLOYED_SQL = (
+    with_ctes(*CLEAN_CHAIN, pairs_cte(max_s=60, extra=_bounded_extra(0.002)))
+    + f"SELECT {ENCOUNTER_SELECT} FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1")
+_ALL_CHAIN = (TYPED, ruled_cte(rescue=False), MOTION, CLEAN)
+CLOSEST_ENCOUNTER_ALL_VESSELS_SQL = (
+    with_ctes(*_ALL_CHAIN, pairs_cte())
+    + f"SELECT {ENCOUNTER_SELECT} FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1")
+
+TOP_K_ENCOUNTERS_SQL = with_ctes(*PAIRS_CHAIN) + f"""
+, per_pair AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mmsi_a, mmsi_b
+                 ORDER BY distance_m, time_diff_s, ts_a, ts_b) AS r FROM pairs) WHERE r = 1)
+SELECT CAST(row_number() OVER (ORDER BY {CLOSEST_ORDER}) AS INTEGER) AS rank, {ENCOUNTER_SELECT}
+FROM per_pair ORDER BY {CLOSEST_ORDER} LIMIT 10"""
+
+VESSEL_PAIR_ENCOUNTERS_SQL = with_ctes(*PAIRS_CHAIN) + """
+SELECT mmsi_a, mmsi_b, count(*) AS n_pairs, min(distance_m) AS min_distance_m,
+       min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts,
+       max(time_diff_s) AS max_time_diff_s
+FROM pairs GROUP BY mmsi_a, mmsi_b"""
+
+DAILY_CLOSEST_ENCOUNTER_SQL = with_ctes(*PAIRS_CHAIN) + f"""
+SELECT day, {ENCOUNTER_SELECT} FROM (
+  SELECT *, CAST(event_ts AS DATE) AS day,
+         row_number() OVER (PARTITION BY CAST(event_ts AS DATE) ORDER BY {CLOSEST_ORDER}) AS r
+  FROM pairs) WHERE r = 1"""
+
+
+def _episodes(source: str, extra_cols: str = "") -> str:
+    return f"""
+, ep_seq AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
+                   OR epoch(event_ts) - epoch(lag(event_ts) OVER w) > 600 THEN 1 ELSE 0 END AS st
+  FROM (SELECT mmsi_a, mmsi_b, event_ts, count(*) AS n, min(distance_m) AS d,
+               bool_or(contains(lower(coalesce(name_a, '')), 'rescue')
+                       OR contains(lower(coalesce(name_b, '')), 'rescue')) AS hit
+        FROM {source} GROUP BY mmsi_a, mmsi_b, event_ts)
+  WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY event_ts)),
+episodes AS (
+  SELECT mmsi_a, mmsi_b, CAST(ep AS INTEGER) AS episode_no, min(event_ts) AS start_ts,
+         max(event_ts) AS end_ts, sum(n) AS n_pairs, min(d) AS min_distance_m,
+         bool_or(hit) AS any_rescue
+  FROM (SELECT *, sum(st) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY event_ts
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS ep
+        FROM ep_seq)
+  GROUP BY mmsi_a, mmsi_b, ep)"""
+
+
+ENCOUNTER_EPISODES_SQL = with_ctes(*PAIRS_CHAIN) + _episodes("pairs") + (
+    "SELECT mmsi_a, mmsi_b, episode_no, start_ts, end_ts, CAST(n_pairs AS BIGINT) AS n_pairs,"
+    " min_distance_m FROM episodes")
+SUSTAINED_ENCOUNTERS_SQL = with_ctes(*_ALL_CHAIN, pairs_cte()) + _episodes("pairs") + (
+    "SELECT mmsi_a, mmsi_b, episode_no, start_ts, end_ts, CAST(n_pairs AS BIGINT) AS n_pairs,"
+    " min_distance_m, CAST(epoch(end_ts) - epoch(start_ts) AS BIGINT) AS duration_s,"
+    " any_rescue FROM episodes WHERE epoch(end_ts) - epoch(start_ts) >= 1800")
+
+VESSEL_ENCOUNTER_COUNTS_SQL = with_ctes(*PAIRS_CHAIN) + """
+SELECT mmsi, count(DISTINCT other) AS n_partners, count(*) AS n_pairs,
+       min(distance_m) AS min_distance_m
+FROM (SELECT mmsi_a AS mmsi, mmsi_b AS other, distance_m FROM pairs
+      UNION ALL SELECT mmsi_b, mmsi_a, distance_m FROM pairs)
+GROUP BY mmsi"""
+
+TRAFFIC_DENSITY_GRID_SQL = with_ctes(*CLEAN_CHAIN) + """
+SELECT CAST(ts AS DATE) AS day, CAST(floor(lat / 0.01) AS BIGINT) AS lat_cell,
+       CAST(floor(lon / 0.01) AS BIGINT) AS lon_cell, count(*) AS n_pings,
+       count(DISTINCT mmsi) AS n_vessels
+FROM clean GROUP BY ALL"""
+
+# ---- funnel, report and tracks -----------------------------------------------------------
+
+STAGE_COUNTS_SQL = with_ctes(*CLEAN_CHAIN) + f"""
+SELECT * FROM (VALUES
+  (1, 'raw input', (SELECT count(*) FROM typed)),
+  (2, 'after time filter', (SELECT count(*) FROM typed WHERE {PERIOD})),
+  (3, 'after geographic filter', (SELECT count(*) FROM typed WHERE {PERIOD} AND {RADIUS})),
+  (4, 'after cleaning', (SELECT count(*) FROM clean))) t(stage_no, stage, n_rows)"""
+
+_TOP10 = f"""
+, per_pair AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mmsi_a, mmsi_b
+                 ORDER BY distance_m, time_diff_s, ts_a, ts_b) AS r FROM pairs) WHERE r = 1),
+top AS (SELECT CAST(row_number() OVER (ORDER BY {CLOSEST_ORDER}) AS INTEGER) AS rank, *
+        FROM (SELECT * FROM per_pair ORDER BY {CLOSEST_ORDER} LIMIT 10)),
+win AS (
+  SELECT t.rank, s.side, c.report_id, c.mmsi, c.ts, c.lat, c.lon, c.sog, t.ts_a
+  FROM top t
+  CROSS JOIN (VALUES ('A'), ('B')) s(side)
+  JOIN clean c ON c.mmsi = CASE WHEN s.side = 'A' THEN t.mmsi_a ELSE t.mmsi_b END
+   AND epoch(c.ts) BETWEEN epoch(t.ts_a) - 600 AND epoch(t.ts_a) + 600)"""
+
+TRAJECTORY_WINDOW_SQL = with_ctes(*PAIRS_CHAIN) + _TOP10 + (
+    " SELECT rank, side, report_id, mmsi, ts, lat, lon, sog FROM win")
+ORDERED_TRAJECTORIES_SQL = with_ctes(*PAIRS_CHAIN) + _TOP10 + """
+SELECT rank, side, row_number() OVER w - 1 AS seq, count(*) OVER (PARTITION BY rank, side)
+       AS n_points, report_id, ts, (epoch(ts) - epoch(ts_a)) / 60.0 AS offset_min
+FROM win WINDOW w AS (PARTITION BY rank, side ORDER BY ts, report_id)"""
+
+_TRACKS = f"""
+, best AS (SELECT * FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1),
+tr AS (
+  SELECT s.side, c.mmsi, c.report_id, c.ts, c.lat, c.lon, c.sog,
+         (epoch(c.ts) - epoch(b.ts_a)) / 60.0 AS offset_min,
+         CASE WHEN s.side = 'A' THEN b.name_a ELSE b.name_b END AS enc_name
+  FROM best b CROSS JOIN (VALUES ('A'), ('B')) s(side)
+  JOIN clean c ON c.mmsi = CASE WHEN s.side = 'A' THEN b.mmsi_a ELSE b.mmsi_b END
+   AND epoch(c.ts) BETWEEN epoch(b.ts_a) - 600 AND epoch(b.ts_a) + 600),
+tracks AS (
+  SELECT *, row_number() OVER (PARTITION BY side ORDER BY ts, report_id) - 1 AS seq,
+         count(*) OVER (PARTITION BY side) AS n FROM tr)"""
+
+ENCOUNTER_TRACKS_SQL = with_ctes(*PAIRS_CHAIN) + _TRACKS + (
+    " SELECT side, seq, mmsi, report_id, ts, lat, lon, sog, offset_min FROM tracks")
+
+_ENC_DISPLAY = ("CASE WHEN enc_name IS NULL OR {s} = '' OR lower({s}) IN ('unknown', 'nan', 'none')"
+                " THEN 'MMSI ' || CAST(mmsi AS VARCHAR) ELSE {s} END").format(
+                    s=strip_sql("enc_name"))
+TRAJECTORY_ANNOTATIONS_SQL = with_ctes(*PAIRS_CHAIN) + _TRACKS + f"""
+SELECT side, seq, {_ENC_DISPLAY} || ' (' || CAST(mmsi AS VARCHAR) || ')' AS label,
+       seq = 0 AS is_start, seq = n - 1 AS is_end,
+       seq % greatest(1, n // 4) = 0 AS is_annotated,
+       CASE WHEN seq % greatest(1, n // 4) = 0 THEN
+         (CASE WHEN offset_min < 0 THEN '-' ELSE '+' END)
+         || CAST(CAST(abs(round_even(offset_min, 0)) AS BIGINT) AS VARCHAR) || ' min' END
+         AS offset_label
+FROM tracks"""
+
+ENCOUNTER_REPORT_TEXT_SQL = with_ctes(*PAIRS_CHAIN) + f"""
+, e AS (SELECT {ENCOUNTER_SELECT} FROM pairs ORDER BY {CLOSEST_ORDER} LIMIT 1)
+SELECT f.field_no, f.label, f.value FROM e, LATERAL (VALUES
+  (1, 'Vessel A MMSI', CAST(e.mmsi_a AS VARCHAR)),
+  (2, 'Vessel A Name', e.name_a),
+  (3, 'Vessel B MMSI', CAST(e.mmsi_b AS VARCHAR)),
+  (4, 'Vessel B Name', e.name_b),
+  (5, 'Timestamp A', strftime(e.ts_a, '%Y-%m-%d %H:%M:%S')),
+  (6, 'Timestamp B', strftime(e.ts_b, '%Y-%m-%d %H:%M:%S')),
+  (7, 'Time difference', CAST(e.time_diff_s AS VARCHAR) || ' s'),
+  (8, 'Collision latitude', printf('%.6f', e.event_lat)),
+  (9, 'Collision longitude', printf('%.6f', e.event_lon)),
+  (10, 'Closest approach', printf('%.2f', e.distance_m) || ' m'),
+  (11, 'SOG A', coalesce(CAST(e.sog_a AS VARCHAR), 'None') || ' kn'),
+  (12, 'SOG B', coalesce(CAST(e.sog_b AS VARCHAR), 'None') || ' kn')) f(field_no, label, value)"""
+
+# ---- data quality ------------------------------------------------------------------------
+
+QUARANTINE_BAD_REPORTS_SQL = with_ctes(TYPED) + """
+SELECT report_id, src_file, ts_raw, mmsi_raw, reason FROM (
+  SELECT *, CASE WHEN ts IS NULL THEN 'bad_time' WHEN mmsi IS NULL THEN 'bad_id'
+    WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon)
+      OR NOT lat BETWEEN -90.0 AND 90.0 OR NOT lon BETWEEN -180.0 AND 180.0 OR lon = 0.0
+    THEN 'bad_position' END AS reason FROM typed) WHERE reason IS NOT NULL"""
+
+DEDUPE_REPORTS_SQL = f"""
+SELECT report_id, src_file, {_utc('received_at')} AS received_at, ts_raw, mobile_type, mmsi,
+       lat, lon, nav_status, sog, cog, heading, name, ship_type, destination
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY ts_raw, mobile_type, mmsi, lat, lon, nav_status, sog, cog, heading, name,
+                     ship_type, destination
+        ORDER BY received_at, report_id) AS r FROM ais_positions) WHERE r = 1"""
+
+_RULE_CASE = f"""CASE WHEN ts IS NULL THEN 1 WHEN NOT ({PERIOD}) THEN 2
+  WHEN NOT coalesce({RADIUS}, false) THEN 3 WHEN NOT coalesce({VALID}, false) THEN 4
+  WHEN NOT coalesce({SENTINEL}, false) THEN 5 WHEN NOT coalesce({SPEED_MAX}, false) THEN 6
+  WHEN NOT coalesce({STATUS}, false) THEN 7 WHEN NOT coalesce({TRANSMITTER}, false) THEN 8
+  WHEN NOT coalesce({RESCUE}, false) THEN 9 WHEN NOT coalesce({SPEED_MIN}, false) THEN 10
+  END"""
+REJECT_REASON_COUNTS_SQL = with_ctes(*CLEAN_CHAIN) + f"""
+, tagged AS (SELECT {_RULE_CASE} AS rule FROM typed),
+names(rule_no, rule) AS (VALUES (1, 'no_time'), (2, 'outside_period'), (3, 'outside_area'),
+  (4, 'invalid_id_or_position'), (5, 'sentinel'), (6, 'speed_above_max'), (7, 'status'),
+  (8, 'transmitter_type'), (9, 'rescue_name'), (10, 'speed_below_min'), (11, 'gps_jump'))
+SELECT n.rule_no, n.rule,
+       CASE WHEN n.rule_no = 11 THEN (SELECT count(*) FROM tagged WHERE rule IS NULL)
+                                     - (SELECT count(*) FROM clean)
+            ELSE (SELECT count(*) FROM tagged t WHERE t.rule = n.rule_no) END AS n_rows
+FROM names n"""
+
+LATE_REPORT_SUMMARY_SQL = with_ctes(TYPED) + f"""
+SELECT src_file, count(*) AS n_lines, count(*) FILTER (WHERE ts IS NULL) AS n_no_time,
+       count(*) FILTER (WHERE ts IS NOT NULL
+                        AND CAST(ts AS DATE) < CAST({_utc('received_at')} AS DATE))
+         AS n_from_earlier_days,
+       max((epoch_us({_utc('received_at')}) - epoch_us(ts)) / 1e6) AS max_delay_s
+FROM typed GROUP BY src_file"""
+
+# ---- static reports ----------------------------------------------------------------------
+
+_CLEAN_STATIC_NAME = (f"nullif(regexp_replace(regexp_replace(name, '^{_WS}+', ''), "
+                      f"'(@|{_WS})+$', ''), '')")
+
+STATIC_LATEST_PER_VESSEL_SQL = f"""
+SELECT mmsi, static_id, {_utc('reported_at')} AS reported_at, imo, callsign,
+       {_CLEAN_STATIC_NAME} AS name, ship_type, length_m, width_m, draught_m, destination
+FROM (SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY reported_at DESC,
+                                   static_id DESC) AS r FROM vessel_static) WHERE r = 1"""
+
+VESSEL_NAME_HISTORY_SQL = f"""
+WITH n AS (SELECT mmsi, static_id, {_utc('reported_at')} AS reported_at,
+                  {_CLEAN_STATIC_NAME} AS name FROM vessel_static),
+s AS (SELECT *, CASE WHEN lag(name) OVER w IS NULL OR lag(name) OVER w <> name THEN 1 ELSE 0
+                END AS st
+      FROM n WHERE name IS NOT NULL WINDOW w AS (PARTITION BY mmsi ORDER BY reported_at, static_id)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY mmsi ORDER BY reported_at, static_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS run_no
+      FROM s),
+g AS (SELECT mmsi, run_no, arg_min(name, reported_at) AS name, min(reported_at) AS valid_from
+      FROM r GROUP BY mmsi, run_no)
+SELECT mmsi, CAST(run_no AS INTEGER) AS run_no, name, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM g WINDOW w AS (PARTITION BY mmsi ORDER BY run_no)"""
+
+POSITIONS_WITH_STATIC_SQL = with_ctes(*CLEAN_CHAIN) + f"""
+, st AS (SELECT mmsi, {_utc('reported_at')} AS reported_at, static_id, ship_type, length_m, imo
+         FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, reported_at
+                                            ORDER BY static_id DESC) AS r FROM vessel_static)
+         WHERE r = 1)
+SELECT c.report_id, c.mmsi, c.ts, s.static_id, s.ship_type, s.length_m, s.imo
+FROM clean c ASOF LEFT JOIN st s ON c.mmsi = s.mmsi AND c.ts >= s.reported_at"""
+
+_IMO_OK = ("(imo BETWEEN 1000000 AND 9999999 AND ((imo // 1000000 % 10) * 7 + "
+           "(imo // 100000 % 10) * 6 + (imo // 10000 % 10) * 5 + (imo // 1000 % 10) * 4 + "
+           "(imo // 100 % 10) * 3 + (imo // 10 % 10) * 2) % 10 = imo % 10)")
+STATIC_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT mmsi, count(DISTINCT lower({strip_sql('ship_type')})) AS n_types,
+         count(DISTINCT CASE WHEN length_m > 0 THEN length_m END) AS n_lengths,
+         count(DISTINCT imo) AS n_imos,
+         coalesce(bool_or(imo IS NOT NULL AND NOT {_IMO_OK}), false) AS bad_imo
+  FROM vessel_static GROUP BY mmsi)
+WHERE n_types > 1 OR n_lengths > 1 OR n_imos > 1 OR bad_imo"""
+
+# Job name -> reference SQL, for every job whose result SQL can state exactly.
+BY_JOB = {
+    "lenient_cast": LENIENT_CAST_SQL,
+    "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+    "time_range_filter": TIME_RANGE_FILTER_SQL,
+    "bounding_box_filter": BOUNDING_BOX_FILTER_SQL,
+    "radius_filter": RADIUS_FILTER_SQL,
+    "haversine_distance": HAVERSINE_DISTANCE_SQL,
+    "valid_position_filter": VALID_POSITION_FILTER_SQL,
+    "sentinel_filter": SENTINEL_FILTER_SQL,
+    "speed_outlier_filter": SPEED_OUTLIER_FILTER_SQL,
+    "moving_filter": MOVING_FILTER_SQL,
+    "nav_status_filter": NAV_STATUS_FILTER_SQL,
+    "transmitter_type_filter": TRANSMITTER_TYPE_FILTER_SQL,
+    "name_exclusion_filter": NAME_EXCLUSION_FILTER_SQL,
+    "display_name": DISPLAY_NAME_SQL,
+    "previous_fix": PREVIOUS_FIX_SQL,
+    "implied_speed": IMPLIED_SPEED_SQL,
+    "gps_jump_filter": GPS_JUMP_FILTER_SQL,
+    "gps_jump_report": GPS_JUMP_REPORT_SQL,
+    "clean_positions": CLEAN_POSITIONS_SQL,
+    "track_segments": TRACK_SEGMENTS_SQL,
+    "vessel_daily_summary": VESSEL_DAILY_SUMMARY_SQL,
+    "proximity_join": PROXIMITY_JOIN_SQL,
+    "proximity_join_bounded": PROXIMITY_JOIN_BOUNDED_SQL,
+    "dedupe_pairs": DEDUPE_PAIRS_SQL,
+    "closest_approach": CLOSEST_APPROACH_SQL,
+    "event_time_midpoint": EVENT_TIME_MIDPOINT_SQL,
+    "event_position_midpoint": EVENT_POSITION_MIDPOINT_SQL,
+    "closest_encounter": CLOSEST_ENCOUNTER_SQL,
+    "closest_encounter_deployed": CLOSEST_ENCOUNTER_DEPLOYED_SQL,
+    "closest_encounter_all_vessels": CLOSEST_ENCOUNTER_ALL_VESSELS_SQL,
+    "top_k_encounters": TOP_K_ENCOUNTERS_SQL,
+    "vessel_pair_encounters": VESSEL_PAIR_ENCOUNTERS_SQL,
+    "daily_closest_encounter": DAILY_CLOSEST_ENCOUNTER_SQL,
+    "encounter_episodes": ENCOUNTER_EPISODES_SQL,
+    "sustained_encounters": SUSTAINED_ENCOUNTERS_SQL,
+    "vessel_encounter_counts": VESSEL_ENCOUNTER_COUNTS_SQL,
+    "traffic_density_grid": TRAFFIC_DENSITY_GRID_SQL,
+    "stage_counts": STAGE_COUNTS_SQL,
+    "trajectory_window": TRAJECTORY_WINDOW_SQL,
+    "ordered_trajectories": ORDERED_TRAJECTORIES_SQL,
+    "encounter_tracks": ENCOUNTER_TRACKS_SQL,
+    "trajectory_annotations": TRAJECTORY_ANNOTATIONS_SQL,
+    "encounter_report_text": ENCOUNTER_REPORT_TEXT_SQL,
+    "quarantine_bad_reports": QUARANTINE_BAD_REPORTS_SQL,
+    "dedupe_reports": DEDUPE_REPORTS_SQL,
+    "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
+    "late_report_summary": LATE_REPORT_SUMMARY_SQL,
+    "static_latest_per_vessel": STATIC_LATEST_PER_VESSEL_SQL,
+    "vessel_name_history": VESSEL_NAME_HISTORY_SQL,
+    "positions_with_static": POSITIONS_WITH_STATIC_SQL,
+    "static_conflicts": STATIC_CONFLICTS_SQL,
+}
