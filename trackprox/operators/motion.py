@@ -10,6 +10,7 @@ from trackprox.functions.timefmt import utc_day
 from trackprox.operators.filters import ruled_lines
 from trackprox.operators.sequence import (DEFAULT_SLICE_S, number_runs, time_slice,
                                           with_next, with_previous)
+from trackprox.plans.materialize import keep
 from trackprox.params import (DEFAULT_AREA, DEFAULT_RULES, NAUTICAL_MILE_M, CleaningRules,
                               StudyArea)
 
@@ -83,7 +84,7 @@ def remove_spikes(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     A line is a spike when its previous and next surviving lines (strictly earlier / later ts)
     both exist within ``max_gap_h`` and the implied speeds from the previous and to the next
     both exceed the limit. All spikes of a round go together; unlike the one-pass rule, the
-    good line after a spike survives. Each round is checkpointed to cut the lineage; the loop
+    good line after a spike survives. Each round is kept as a table to cut the lineage; the loop
     stops on the first round that removes nothing.
     """
     cur = ruled.select("report_id", "mmsi", "ts", "lat", "lon")
@@ -114,8 +115,7 @@ def remove_spikes(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
                  & (F.col("gp") <= gap_s) & (F.col("gn") <= gap_s)
                  & (kn_p > rules.max_implied_kn) & (kn_n > rules.max_implied_kn))
         flagged = cand.withColumn("__spike", F.coalesce(spike, F.lit(False)))
-        flagged = flagged.checkpoint(eager=True) if round_no % checkpoint_every == 0 \
-            else flagged
+        flagged = keep(flagged) if round_no % checkpoint_every == 0 else flagged
         if flagged.filter("__spike").isEmpty():
             return flagged.select("report_id", "mmsi", "ts", "lat", "lon")
         cur = flagged.filter(~F.col("__spike")).select("report_id", "mmsi", "ts", "lat", "lon")

@@ -72,7 +72,6 @@ def _hot_cells(home: DataFrame, hot_cell_rows: int | None) -> DataFrame | None:
                .filter(F.col("count") > hot_cell_rows)
                .select("t_cell", "lat_cell", "lon_cell",
                        F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias("salts")))
-    hot = hot.checkpoint(eager=True)
     n = hot.count()
     if n == 0:
         return None
@@ -173,8 +172,11 @@ def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
         q = grid.degree_bound
         cand = cand.filter((F.abs(F.col("lat_a") - F.col("lat_b")) <= q)
                            & (F.abs(F.col("lon_a") - F.col("lon_b")) <= q))
-    dist = great_circle_m("lat_a", "lon_a", "lat_b", "lon_b")
-    within = cand.withColumn("distance_m", dist) \
+    # The distance comes out of a one-element ``inline`` so it is computed once per
+    # candidate: a plain column would be copied into each side of the band test.
+    dist = F.inline(F.array(F.struct(
+        great_circle_m("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_m"))))
+    within = cand.select("*", dist) \
                  .filter(F.col("distance_m").between(rules.min_m, rules.max_m))
     return _pair_columns(within)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -19,11 +21,16 @@ def checkpoint_dir_of(df: DataFrame) -> str:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once with a reliable checkpoint and return the checkpointed table.
+    """Materialise ``df`` once as a Parquet table under the session's checkpoint folder and
+    return that table.
 
     Used for tables read several times in one job (the clean pings feed both sides of the
-    self-join, the tracks and the counts), so they are computed once and survive the loss of
-    executors without recomputing a deep lineage.
+    self-join, the tracks and the counts): they are computed once, survive the loss of
+    executors without recomputing a deep lineage, and are read back with column pruning,
+    filter pushdown and real size statistics for join planning. Each call writes a new folder
+    of its own.
     """
-    checkpoint_dir_of(df)
-    return df.checkpoint(eager=True)
+    base = checkpoint_dir_of(df).rstrip("/")
+    path = f"{base}/trackprox-kept/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
