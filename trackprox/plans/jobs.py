@@ -447,3 +447,34 @@ def positions_with_static(spark: SparkSession, data_dir: str) -> DataFrame:
 def static_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels whose static reports disagree or carry an invalid IMO number."""
     return static.static_conflicts(vessel_static(spark, data_dir))
+
+
+# ---- incremental pair table --------------------------------------------------------------
+
+def encounter_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of exact pairs up to date one arrival day at a time.
+
+    Each line's arrival day is the date in its daily file's name (else the UTC day it was
+    received). Runs go in date order; the run for day D sees every line that arrived by D and
+    recomputes only the report days its new lines can change, replacing those days in the
+    table. The table is written under ``trackprox.output.dir`` when set, else in a new folder
+    under the session's checkpoint folder.
+    """
+    import uuid
+
+    from trackprox.plans import pair_table
+    from trackprox.plans.materialize import checkpoint_dir_of, keep
+    name_day = F.to_date(F.regexp_extract("src_file", r"(\d{8})", 1), "yyyyMMdd")
+    t = typed(spark, data_dir).withColumn(
+        "arrival", F.coalesce(name_day, utc_day("received_at")))
+    ruled_all = keep(fl.ruled_lines(t).select(*motion.CLEAN_COLUMNS, "arrival"))
+    # One row per arrival day: a short list of dates that drives the runs.
+    arrivals = [r["arrival"] for r in
+                ruled_all.select("arrival").distinct().orderBy("arrival").collect()]
+    base = spark.conf.get("trackprox.output.dir", None) or checkpoint_dir_of(ruled_all)
+    table = f"{base.rstrip('/')}/encounter-table-{uuid.uuid4().hex}"
+    for day in arrivals:
+        seen = ruled_all.filter(F.col("arrival") <= F.lit(day))
+        new = ruled_all.filter(F.col("arrival") == F.lit(day))
+        pair_table.merge_new_lines(seen, new, table, DEFAULT)
+    return pair_table.read_pair_table(spark, table).select(*pair_table.MERGED_COLUMNS)

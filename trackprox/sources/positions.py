@@ -157,3 +157,13 @@ def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -
     named = normalize_columns(with_file.drop("__src_file")).columns
     conformed = conform(with_file.toDF(*named, "src_file"), extra=tuple(extra) + ("src_file",))
     return to_operator_names(conformed)
+
+
+def normalized_names(names: DataFrame, column: str = "raw_name") -> DataFrame:
+    """For a table of raw header names: one row per distinct name with its normalised form
+    and whether another name of the table normalises to the same name (ignoring case)."""
+    from pyspark.sql import Window
+    d = names.select(column).distinct().withColumn("normalized", normalize_header_col(column))
+    same = Window.partitionBy(F.lower("normalized"))
+    return d.withColumn("collides", F.count(F.lit(1)).over(same) > 1) \
+            .select(F.col(column).alias("raw_name"), "normalized", "collides")
