@@ -20,7 +20,7 @@ from trackprox.operators.typed import typed_lines
 from trackprox.params import (DEFAULT_AREA, DEFAULT_PAIRS, DEFAULT_RULES, BoundedGrid,
                               CleaningRules, PairRules, StudyArea)
 from trackprox.plans.materialize import keep
-from trackprox.sources.positions import require_columns
+from trackprox.sources.positions import position_columns
 
 # Columns of an encounter row.
 ENCOUNTER_COLUMNS = ("mmsi_a", "name_a", "mmsi_b", "name_b", "ts_a", "ts_b", "time_diff_s",
@@ -45,7 +45,7 @@ class SearchSettings:
 def clean_table(raw: DataFrame, settings: SearchSettings = SearchSettings(),
                 persist: bool = True) -> DataFrame:
     """Clean pings of a raw position table, kept once when ``persist``."""
-    clean = clean_positions(typed_lines(require_columns(raw)), settings.area, settings.rules)
+    clean = clean_positions(typed_lines(position_columns(raw)), settings.area, settings.rules)
     return keep(clean) if persist else clean
 
 
@@ -76,7 +76,7 @@ def stage_counts(raw: DataFrame, clean: DataFrame,
     One conditional aggregate over the typed lines and the kept clean table, so the raw input
     is scanned once. Repeated lines count every time.
     """
-    typed = typed_lines(require_columns(raw))
+    typed = typed_lines(position_columns(raw))
     p = in_period(settings.area)
     no = F.lit(False)
     flags = (typed.select(F.lit(True).alias("s1"), p.alias("s2"),

@@ -129,9 +129,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Optional operator columns, added as NULL text when a table lacks them.
+OPTIONAL_COLUMNS = ("name", "sog", "cog", "nav_status", "mobile_type")
+
+
+def position_columns(df: DataFrame) -> DataFrame:
+    """Check the required columns (failing with their names) and add absent optional ones
+    as NULL text, so every rule can be applied to any position table."""
+    require_columns(df)
+    have = {c.lower() for c in df.columns}
+    extra = [F.lit(None).cast("string").alias(c) for c in OPTIONAL_COLUMNS if c not in have]
+    return df.select("*", *extra) if extra else df
+
+
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of raw position lines (text columns, as delivered)."""
-    return spread(require_columns(spark.read.parquet(path)))
+    return spread(position_columns(spark.read.parquet(path)))
 
 
 def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
