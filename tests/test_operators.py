@@ -219,3 +219,14 @@ def test_groups_equal_union_find(spark):
 def test_pair_rules_derive_grid():
     b, h, w = proximity.grid_for(PairRules(), 56.06)
     assert b == 120 and 0.0044 < h < 0.0046 and 0.0080 < w < 0.0082
+
+
+def test_verdict_labels_majority_and_ties(spark):
+    from trackprox.operators.learn import review_labels
+    d = dt.date(2021, 12, 5)
+    rows = [(1, 20, 10, d, " Coordinated"), (2, 10, 20, d, "coordinated"), (3, 10, 20, d, "artefact"),
+            (4, 30, 40, d, "accidental"), (5, 40, 30, d, "artefact")]
+    df = spark.createDataFrame(rows, "review_id long, mmsi_a long, mmsi_b long, event_day date, "
+                                     "verdict string")
+    got = {(r.mmsi_lo, r.mmsi_hi): r.label for r in review_labels(df).collect()}
+    assert got == {(10, 20): "coordinated"}

@@ -478,3 +478,22 @@ def encounter_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         new = ruled_all.filter(F.col("arrival") == F.lit(day))
         pair_table.merge_new_lines(seen, new, table, DEFAULT)
     return pair_table.read_pair_table(spark, table).select(*pair_table.MERGED_COLUMNS)
+
+
+# ---- learned labels ----------------------------------------------------------------------
+
+def encounter_verdict_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict (coordinated, accidental, artefact) and confidence for every encounter key
+    (vessel pair and day), learned from the manual reviews. Pairs use the rescue rule off and
+    no distance floor, so duplicated fixes (artefacts) stay visible."""
+    from trackprox.operators.learn import classify_encounters
+    s = cl.SearchSettings(rules=ALL_VESSELS.rules, pairs=PairRules(min_m=0.0))
+    reviews = spark.read.parquet(_table(data_dir, "encounter_reviews"))
+    return classify_encounters(pairs(spark, data_dir, s), reviews)
+
+
+def ship_type_from_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ship type and confidence for every vessel with at least 20 clean pings, learned from
+    the static reports' ship types."""
+    from trackprox.operators.learn import classify_ship_types
+    return classify_ship_types(clean(spark, data_dir), vessel_static(spark, data_dir))
