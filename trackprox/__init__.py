@@ -9,7 +9,7 @@ The package is a set of lazy ``DataFrame -> DataFrame`` operators:
 * ``plans``     end-to-end jobs such as the closest-encounter search and its report;
 * ``streaming`` Structured Streaming versions of the cleaning and alerting jobs.
 
-Nothing here collects a table to the driver; every operator runs as Spark jobs.
+Nothing here collects a table to the Spark driver; every operator runs as Spark jobs.
 """
 
 from trackprox.params import BoundedGrid, CleaningRules, PairRules, StudyArea

@@ -63,6 +63,19 @@ def _forest(features: list[str], seed: int = 7) -> Pipeline:
     ])
 
 
+def _fit_or_constant(train: DataFrame, rows: DataFrame, features: list[str], out_col: str,
+                     fallback: str) -> DataFrame:
+    """Fit the forest when the training rows hold at least two labels; otherwise label every
+    row with the most common training label (or ``fallback``) and its share as the score."""
+    # One row per label: a handful of rows reach the driver.
+    counts = train.groupBy("label").count().orderBy(F.desc("count"), "label").collect()
+    if len(counts) >= 2:
+        return _predict(_forest(features).fit(train), rows, out_col)
+    label = counts[0]["label"] if counts else fallback
+    return rows.withColumn(out_col, F.lit(label)).withColumn(
+        "score", F.lit(1.0 if counts else 0.0))
+
+
 def _predict(model, rows: DataFrame, out_col: str) -> DataFrame:
     # The label indexer is a training stage only; rows to label have no label column.
     labels = model.stages[0].labels
@@ -80,9 +93,8 @@ def classify_encounters(pairs: DataFrame, reviews: DataFrame,
     cols = [c for c in feats.columns if c.startswith("f_")]
     labelled = feats.join(review_labels(reviews), ["mmsi_lo", "mmsi_hi", "day"])
     train = labelled.filter(~holdout("mmsi_lo"))
-    model = _forest(cols).fit(train)
-    return _predict(model, feats, "verdict").select("mmsi_lo", "mmsi_hi", "day", "verdict",
-                                                    "score")
+    return _fit_or_constant(train, feats, cols, "verdict", "accidental").select(
+        "mmsi_lo", "mmsi_hi", "day", "verdict", "score")
 
 
 def motion_features(clean: DataFrame, min_pings: int = 20) -> DataFrame:
@@ -126,5 +138,6 @@ def classify_ship_types(clean: DataFrame, reports: DataFrame,
     feats = motion_features(clean)
     cols = [c for c in feats.columns if c.startswith("f_")]
     labelled = feats.join(static_type_labels(reports), "mmsi")
-    model = _forest(cols).fit(labelled.filter(~holdout("mmsi")))
-    return _predict(model, feats, "ship_type").select("mmsi", "ship_type", "score")
+    train = labelled.filter(~holdout("mmsi"))
+    return _fit_or_constant(train, feats, cols, "ship_type", "unknown").select(
+        "mmsi", "ship_type", "score")

@@ -153,7 +153,7 @@ def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
     seconds and ``rules.min_m`` to ``rules.max_m`` metres. ``max_abs_lat`` bounds the absolute
     latitude of every ping (take it from the study area); a ping beyond it fails the job.
 
-    Bounded mode (``grid`` given): the coarse candidate rule of the original job, which also
+    Bounded mode (``grid`` given): the coarse candidate rule of the deployed search, which also
     requires neighbouring one-minute buckets, neighbouring ``grid.cell_deg`` cells and
     coordinate gaps within ``grid.degree_bound``; it returns a subset of the exact pairs.
     """

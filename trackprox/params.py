@@ -70,7 +70,7 @@ class PairRules:
 
 @dataclass(frozen=True)
 class BoundedGrid:
-    """The coarse candidate grid of the original job, kept to reproduce its candidate set.
+    """A coarse candidate grid, kept to reproduce the candidate set of the deployed search.
 
     Pings are compared only across neighbouring one-minute buckets and neighbouring cells of
     ``cell_deg`` degrees, and only when both coordinate gaps are at most ``degree_bound``.

@@ -196,7 +196,7 @@ def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_join_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs found by the original coarse candidate grid (0.01 degree cells, 120 s)."""
+    """Pairs found by the coarse candidate grid (one-minute buckets, 0.01 degree cells, 120 s)."""
     return pairs(spark, data_dir, cl.SearchSettings(grid=BoundedGrid()))
 
 
@@ -497,3 +497,64 @@ def ship_type_from_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     the static reports' ship types."""
     from trackprox.operators.learn import classify_ship_types
     return classify_ship_types(clean(spark, data_dir), vessel_static(spark, data_dir))
+
+
+# ---- steps of the proximity join and the report, each runnable on its own ----------------
+
+def _grid(spark: SparkSession, data_dir: str):
+    c = clean(spark, data_dir)
+    bound = proximity.max_abs_latitude(DEFAULT_AREA.center_lat, DEFAULT_AREA.radius_m)
+    return c, proximity.grid_for(DEFAULT.pairs, bound)
+
+
+def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings with their time bucket (width = the 120 s tolerance)."""
+    c, (b, h, w) = _grid(spark, data_dir)
+    return proximity.with_cell_keys(c, b, h, w).select("report_id", "mmsi", "ts", "t_cell")
+
+
+def grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean pings with their latitude and longitude cells, sized from the 500 m rule."""
+    c, (b, h, w) = _grid(spark, data_dir)
+    return proximity.with_cell_keys(c, b, h, w).select("report_id", "mmsi", "lat", "lon",
+                                                       "lat_cell", "lon_cell")
+
+
+def neighbor_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean ping copied to the cells it probes: its own and 13 neighbours."""
+    c, (b, h, w) = _grid(spark, data_dir)
+    keyed = proximity.with_cell_keys(c, b, h, w)
+    offs = F.inline(F.array(*[F.struct(F.lit(x).alias("dt"), F.lit(y).alias("dy"),
+                                       F.lit(z).alias("dx"))
+                              for x, y, z in proximity.PROBE_OFFSETS]))
+    return keyed.select("report_id", "mmsi", "t_cell", "lat_cell", "lon_cell", offs).select(
+        "report_id", "mmsi", (F.col("t_cell") + F.col("dt")).alias("probe_t_cell"),
+        (F.col("lat_cell") + F.col("dy")).alias("probe_lat_cell"),
+        (F.col("lon_cell") + F.col("dx")).alias("probe_lon_cell"))
+
+
+def cell_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate ping pairs of two vessels in the same or adjacent cells within 120 s, each
+    unordered pair once, before the distance test."""
+    c, (b, h, w) = _grid(spark, data_dir)
+    cand = proximity.candidate_ping_pairs(c, b, h, w, int(DEFAULT.pairs.max_s))
+    return cand.select("report_id_p", "mmsi_p", "ts_p", "report_id_h", "mmsi_h", "ts_h")
+
+
+def distance_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping pair 0.5 to 500 m and at most 120 s apart, before one row per key."""
+    c, _ = _grid(spark, data_dir)
+    bound = proximity.max_abs_latitude(DEFAULT_AREA.center_lat, DEFAULT_AREA.radius_m)
+    return proximity.near_ping_pairs(c, DEFAULT.pairs, bound)
+
+
+def coordinate_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ping pair the coarse grid keeps (cells, buckets and the degree bound) before
+    one row per key."""
+    c, _ = _grid(spark, data_dir)
+    return proximity.near_ping_pairs(c, DEFAULT.pairs, grid=BoundedGrid())
+
+
+def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the closest-encounter report file, in order (line_no, value)."""
+    return rp.report_lines(rp.report_fields(cl.closest_encounter(clean(spark, data_dir))))
