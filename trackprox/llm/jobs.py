@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprox.llm.decontamination import benchmark_overlap
+from trackprox.llm.language_id import identify
+from trackprox.llm.language_id import learn as learn_languages
 from trackprox.llm.ngram_join import similar_documents
+from trackprox.llm.secret_ledger import BASE_KINDS, scan
+from trackprox.plans.materialize import new_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +33,29 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more on 3-word n-grams."""
     found = similar_documents(table(spark, folder, "documents"), threshold=0.9, shingle_words=3)
     return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _remainder(divisor: int) -> Column:
+    """By which a document belongs to the held-out part of a job that learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; one in four is held out from learning."""
+    docs = table(spark, folder, "documents")
+    found = identify(docs, learn_languages(docs.filter(_remainder(4) != 2)))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score",
+                        "phrase_length")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by kind and place, from a ledger that starts empty."""
+    found = scan(table(spark, folder, "documents").select("doc_id", "text"),
+                 new_folder(spark, "ledger"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(
+        ":", f["kind"], f["start"], f["end"])), ",")
+    base = F.filter("findings", lambda f: f["kind"].isin(*BASE_KINDS))
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in BASE_KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("findings")).alias("spans"))

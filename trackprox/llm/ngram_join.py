@@ -127,7 +127,8 @@ def _meeting_keys(size: int, threshold: float, heavy: int, firsts: np.ndarray):
                 out = np.array([sum(x) for x in combinations(mixed.tolist(), k)], object)
                 yield mix(total - np.array(out & (2**64 - 1), np.uint64))
         if len(own) >= sizes.least * heavy:
-            sums = np.concatenate([[0], np.cumsum(mixed)]).astype(np.uint64)
+            sums = np.zeros(len(own) + 1, np.uint64)
+            np.cumsum(mixed, out=sums[1:])
             step = sizes.step(len(own))
             for s in (step, step - 1)[:1 + (step > 0)]:
                 cut = np.concatenate([[0], np.searchsorted(own, sizes.cuts(s)), [len(own)]])
