@@ -9,6 +9,7 @@ from trackprox.llm.decontamination import benchmark_overlap
 from trackprox.llm.language_id import identify
 from trackprox.llm.language_id import learn as learn_languages
 from trackprox.llm.ngram_join import similar_documents
+from trackprox.llm.piece_codec import decode, encode, load_pieces
 from trackprox.llm.secret_ledger import BASE_KINDS, scan
 from trackprox.plans.materialize import new_folder
 
@@ -43,7 +44,7 @@ def _remainder(divisor: int) -> Column:
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; one in four is held out from learning."""
     docs = table(spark, folder, "documents")
-    found = identify(docs, learn_languages(docs.filter(_remainder(4) != 2)))
+    found = identify(docs.select("doc_id", "text"), learn_languages(docs.filter(_remainder(4) != 2)))
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score",
                         "phrase_length")
 
@@ -59,3 +60,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in BASE_KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text again."""
+    pieces = load_pieces()
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    back = F.coalesce("decoded", F.lit("")) == F.coalesce("text", F.lit(""))
+    return decode(encode(docs, pieces), pieces).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), back.alias("round_trip"),
+        "piece_ids")

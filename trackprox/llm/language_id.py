@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackprox.llm.text_bytes import LOWER, joined, slices
+from trackprox.llm.text_bytes import LOWER, joined, slices, with_columns
 
 #: Learning reads at most this many texts of each language, and of each at most this many
 #: characters: a bound on the model's size, and so on the work of fitting it.
@@ -151,22 +151,23 @@ def _predict(model: Model):
                 text = batch["text"][int(k)].as_py() or ""
                 if not any(map(str.isalpha, text)):
                     best[k], score[k] = len(model.languages), 0.0
+            mean = np.diff(first) / np.maximum(1, (bits / model.bits[:, None]).min(0))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], names.take(pa.array(best)), pa.array(score),
-                 pa.array(np.diff(first) / np.maximum(1, (bits / model.bits[:, None]).min(0)))],
-                ["doc_id", "lang_pred", "score", "phrase_length"])
+                [*batch.columns, names.take(pa.array(best)), pa.array(score), pa.array(mean)],
+                [*batch.schema.names, "lang_pred", "score", "phrase_length"])
 
     return run
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
-    """The language of each whole text of ``documents`` (doc_id, text), one row per row.
+    """``documents`` with the language of each whole ``text``; all other columns stay, but for
+    former ones of the new names.
 
     ``lang_pred`` is a learned language, or ``und`` if the text is null or has no letter (score 0);
     ``score`` is the share of the likelihood that the language has among all; ``phrase_length`` is
     the mean length of phrases, low where a text is like no language. Ties go to the first
-    language by name. Other columns are ignored.
+    language by name.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        _predict(model), f"doc_id {kind}, lang_pred string, score double, phrase_length double")
+    documents = documents.drop("lang_pred", "score", "phrase_length")
+    return documents.mapInArrow(_predict(model), with_columns(
+        documents, "lang_pred string, score double, phrase_length double"))

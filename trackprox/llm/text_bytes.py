@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once; it bounds a task's memory, longer single texts go alone.
 SLICE_BYTES = 1 << 21
@@ -138,3 +139,8 @@ def per_text(counts: np.ndarray, values: dict[str, pa.Array]) -> pa.Array:
     at = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(at, pa.StructArray.from_arrays(
         list(values.values()), list(values)))
+
+
+def with_columns(df: DataFrame, columns: str) -> str:
+    """The schema of ``df`` with more ``columns``, for functions that add some to a batch."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), columns])
