@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackprox.llm.decontamination import benchmark_overlap
 from trackprox.llm.language_id import identify
 from trackprox.llm.language_id import learn as learn_languages
+from trackprox.llm.metric_tree import top_products
 from trackprox.llm.ngram_join import similar_documents
 from trackprox.llm.piece_codec import decode, encode, load_pieces
 from trackprox.llm.secret_ledger import BASE_KINDS, scan
+from trackprox.llm.token_records import read_summary, write_records
+from trackprox.llm.toxicity import learn as learn_toxicity
+from trackprox.llm.toxicity import score as score_toxicity
 from trackprox.plans.materialize import new_folder
 
 
@@ -70,3 +76,30 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return decode(encode(docs, pieces), pieces).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), back.alias("round_trip"),
         "piece_ids")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to record files and return what these hold."""
+    out = new_folder(spark, "records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return read_summary(write_records(table(spark, folder, "documents"), out, tokenizer), out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is; one in three is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").filter(_remainder(3) != 1)
+    grammar = learn_toxicity(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, grammar).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "attack")
+
+
+def exact_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product."""
+    vectors = table(spark, folder, "embeddings").filter(
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    whole = vectors.select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("v"))
+    return top_products(whole, whole.filter("vec_id % 100 = 0").withColumnRenamed(
+        "vec_id", "query_id"))
