@@ -67,15 +67,20 @@ def learn_attacks(labelled: DataFrame) -> dict[str, float]:
     evidence = F.col("bad") * F.log(share * n / bad)
     found = (words.select(F.explode(begins).alias("begin"), "bad", "all").filter("begin is not null")
                   .groupBy("begin").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
-                  .filter((share >= 0.9) & (evidence >= 12))
-                  .select("begin", F.log((F.col("bad") + 0.5) / (F.col("all") - F.col("bad") + 0.5))
-                          .alias("weight"), evidence.alias("evidence"))
+                  .filter((share >= 0.5) & (evidence >= 12))
+                  .select("begin", F.log((F.col("bad") + 0.5) / (F.col("all") - F.col("bad") + 0.5)
+                                         * (n - bad) / bad).alias("weight"),
+                          evidence.alias("evidence"))
                   .orderBy(F.desc("evidence"), "begin").limit(LEXICON).collect())
+    # Of begins that contain each other, the one with the most evidence; of equals, the shortest.
     attacks: dict[str, float] = {}
-    for row in sorted(found, key=lambda r: len(r["begin"])):
+    inner: set[str] = set()
+    for row in found:
         begin = row["begin"]
-        if not any(begin[:k] in attacks for k in range(SHORTEST, len(begin))):
+        parts = {begin[:k] for k in range(SHORTEST, len(begin) + 1)}
+        if begin not in inner and not parts & attacks.keys():
             attacks[begin] = row["weight"]
+            inner |= parts
     return attacks
 
 
@@ -134,11 +139,18 @@ def learn(labelled: DataFrame) -> Grammar:
     for row in (_with_sums(labelled, attacks).groupBy(_step().alias("k"))
                 .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).collect()):
         counts[row["k"]] = row["bad"], row["all"]
-    # A larger sum never scores lower: each step has the texts from there on, but for step 0.
-    above = np.cumsum(counts[::-1], 0)[::-1]
-    above[0] = counts[0]
-    share = (above[:, 0] + 0.5) / (above[:, 1] + 1)
-    return Grammar(attacks, np.maximum.accumulate(share).tolist())
+    # A larger sum never scores lower: neighbouring steps that would are taken together.
+    pools: list[list[float]] = []
+    for bad, all_ in counts:
+        pools.append([bad, all_, 1])
+        while len(pools) > 1 and _share(pools[-1]) <= _share(pools[-2]):
+            last = pools.pop()
+            pools[-1] = [x + y for x, y in zip(pools[-1], last)]
+    return Grammar(attacks, [_share(p) for p in pools for _ in range(int(p[2]))])
+
+
+def _share(pool: list[float]) -> float:
+    return float((pool[0] + 0.5) / (pool[1] + 1))
 
 
 def score(documents: DataFrame, grammar: Grammar) -> DataFrame:
