@@ -14,6 +14,7 @@ from trackprox.llm.metric_tree import top_products
 from trackprox.llm.ngram_join import similar_documents
 from trackprox.llm.piece_codec import decode, encode, load_pieces
 from trackprox.llm.secret_ledger import BASE_KINDS, scan
+from trackprox.llm.suffix_tree_lm import score_texts
 from trackprox.llm.token_records import read_summary, write_records
 from trackprox.llm.toxicity import learn as learn_toxicity
 from trackprox.llm.toxicity import score as score_toxicity
@@ -103,3 +104,11 @@ def exact_top_products(spark: SparkSession, folder: str) -> DataFrame:
         "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("v"))
     return top_products(whole, whole.filter("vec_id % 100 = 0").withColumnRenamed(
         "vec_id", "query_id"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the text of every document is; one in seven is held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return score_texts(docs, docs.filter(_remainder(7) != 2)).select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
