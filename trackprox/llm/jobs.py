@@ -14,6 +14,7 @@ from trackprox.llm.metric_tree import top_products
 from trackprox.llm.ngram_join import similar_documents
 from trackprox.llm.piece_codec import decode, encode, load_pieces
 from trackprox.llm.secret_ledger import BASE_KINDS, scan
+from trackprox.llm.suffix_dedup import without_repeats
 from trackprox.llm.suffix_tree_lm import score_texts
 from trackprox.llm.token_records import read_summary, write_records
 from trackprox.llm.toxicity import learn as learn_toxicity
@@ -112,3 +113,12 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, docs.filter(_remainder(7) != 2)).select(
         "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when all repeated strings of 200 bytes are removed."""
+    found = without_repeats(table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select("doc_id", "n_bytes", gone.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackprox.llm.text_bytes import (LOWER, NOT_SPACE, hash_spans, joined, per_text, slices)
+from trackprox.llm.text_bytes import (LOWER, NOT_SPACE, Tally, hash_spans, joined, per_text,
+                                      slices)
 from trackprox.plans.materialize import keep
 
 #: Longest context. A context has to make up this share of all symbols to be in the tree, which
 #: bounds the tree to DEPTH / LEAST_SHARE contexts.
-DEPTH, LEAST_SHARE = 5, 5e-5
+DEPTH, LEAST_SHARE = 8, 1e-5
 #: A context keeps its own distribution if it saves this many nats over all its occurrences.
-DIVERGENCE = 50.0
+DIVERGENCE = 20.0
 #: The most common words are looked up by every task; all others are joined.
 COMMON = 1 << 16
 #: Weight of word counts in the mixture.
@@ -49,29 +50,6 @@ def _symbols(column: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return out[kept], np.concatenate([[0], np.cumsum(kept)])[bounds], data
 
 
-class _Tally:
-    """Sums of counts by key within a task."""
-
-    def __init__(self):
-        self.parts, self.size = [], 0
-
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
-        self.parts.append((keys, np.ones(len(keys), np.int64) if counts is None else counts))
-        self.size += len(keys)
-        if self.size > 1 << 22:
-            self.merge()
-
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts or [(np.zeros(0, np.uint64),
-                                                                      np.zeros(0, np.int64))]))
-        order = np.argsort(keys)
-        keys = keys[order]
-        begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-        keys, counts = keys[begin], np.add.reduceat(counts[order], begin) if len(keys) else counts
-        self.parts, self.size = [(keys, counts)], 0
-        return keys, counts
-
-
 def _words(data_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts with an END each, and where each text begins."""
     data, bounds = joined(data_column)
@@ -90,7 +68,7 @@ def _counts(code: np.ndarray):
     """Rows (kind, key, n): counts of words (0) and of runs of DEPTH + 1 symbols (1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, runs = _Tally(), _Tally()
+        words, runs = Tally(), Tally()
         for batch in slices(batches, "text"):
             words.add(_words(batch["text"])[0])
             symbols, first, _ = _symbols(batch["text"], code)
@@ -125,11 +103,11 @@ class Tree(NamedTuple):
 def _grow(rows: pa.Table, code: np.ndarray, rare: int) -> Tree:
     """Build the automaton from counts (size, context, symbol, n) of all frequent contexts."""
     size, context, symbol, n = (rows[c].to_numpy() for c in ("size", "context", "symbol", "n"))
-    node, which = np.unique((size << 32) | context, return_inverse=True)
+    node, which = np.unique((size << 56) | context, return_inverse=True)
     count = np.zeros((len(node), _SYMBOLS))
     np.add.at(count, (which, symbol), n)
-    depth, text = node >> 32, node & 0xFFFFFFFF
-    find = lambda d, t: np.minimum(np.searchsorted(node, (d << 32) | t), len(node) - 1)
+    depth, text = node >> 56, node & ((1 << 56) - 1)
+    find = lambda d, t: np.minimum(np.searchsorted(node, (d << 56) | t), len(node) - 1)
     shorter = find(depth - 1, text & ((1 << _BITS * np.maximum(depth - 1, 0)) - 1))
     chance = (count + 1e-3) / (count + 1e-3).sum(1, keepdims=True)
     move = np.zeros((len(node), _SYMBOLS), np.int32)
@@ -145,7 +123,7 @@ def _grow(rows: pa.Table, code: np.ndarray, rare: int) -> Tree:
             move[own] = move[shorter[own]]
         below = np.flatnonzero(depth == d + 1)
         parent = find(np.full(len(below), d), text[below] >> _BITS)
-        real = node[parent] == ((d << 32) | (text[below] >> _BITS))
+        real = node[parent] == ((d << 56) | (text[below] >> _BITS))
         move[parent[real], text[below][real] & (_SYMBOLS - 1)] = below[real]
     ends = find(np.array([DEPTH]), np.array([sum(_END << _BITS * k for k in range(DEPTH))]))[0]
     start = ends if depth[ends] == DEPTH and text[ends] & 63 == _END else move[0, _END]

@@ -141,6 +141,29 @@ def per_text(counts: np.ndarray, values: dict[str, pa.Array]) -> pa.Array:
         list(values.values()), list(values)))
 
 
+class Tally:
+    """Sums of counts by key within a task."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+        self.parts.append((keys, np.ones(len(keys), np.int64) if counts is None else counts))
+        self.size += len(keys)
+        if self.size > 1 << 22:
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(x) for x in zip(*self.parts or [(np.zeros(0, np.uint64),
+                                                                      np.zeros(0, np.int64))]))
+        order = np.argsort(keys)
+        keys = keys[order]
+        begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        keys, counts = keys[begin], np.add.reduceat(counts[order], begin) if len(keys) else counts
+        self.parts, self.size = [(keys, counts)], 0
+        return keys, counts
+
+
 def with_columns(df: DataFrame, columns: str) -> str:
     """The schema of ``df`` with more ``columns``, for functions that add some to a batch."""
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), columns])
