@@ -23,9 +23,10 @@ from trackprox.llm.text_bytes import slices, with_columns
 
 #: A word with the spaces before it; no piece goes beyond one.
 _WORD = re.compile(" +[^ ]*")
-#: Text encoded at once, and words a task remembers.
-TEXT_BYTES = 1 << 23
-REMEMBERED = 300_000
+#: Text encoded at once, new words in one suffix array, and words a task remembers.
+TEXT_BYTES = 1 << 22
+LEARNED = 1 << 15
+REMEMBERED = 400_000
 _NEVER = 1 << 40
 
 
@@ -140,8 +141,8 @@ class Encoder:
         """The ids of each text as 32-bit numbers."""
         split = [_WORD.findall(f" {t}") if t else [] for t in texts]
         new = sorted(set().union(*split) - self.known.keys())
-        if new:
-            self.learn(new)
+        for k in range(0, len(new), LEARNED):
+            self.learn(new[k:k + LEARNED])
         known = self.known.__getitem__
         out = [b"".join(map(known, words)) for words in split]
         # The words met first stay: they are the common ones.
