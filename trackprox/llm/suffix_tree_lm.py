@@ -25,7 +25,7 @@ from trackprox.plans.materialize import keep
 
 #: Longest context. A context has to make up this share of all symbols to be in the tree, which
 #: bounds the tree to DEPTH / LEAST_SHARE contexts.
-DEPTH, LEAST_SHARE = 8, 1e-5
+DEPTH, LEAST_SHARE = 6, 1e-5
 #: A context keeps its own distribution if it saves this many nats over all its occurrences.
 DIVERGENCE = 20.0
 #: The most common words are looked up by every task; all others are joined.

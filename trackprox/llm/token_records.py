@@ -30,7 +30,7 @@ from trackprox.llm.text_bytes import slices
 from trackprox.plans.materialize import keep
 
 #: Words that a task remembers with their ids.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: Where white space runs on, words do not end at every space.
 _LONG_SPACE = re.compile(r"\s \s|\s $")
 _FILES = "part int, data string, id_bytes int, n_docs long, n_tokens long"
