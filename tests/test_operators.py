@@ -230,3 +230,9 @@ def test_verdict_labels_majority_and_ties(spark):
                                      "verdict string")
     got = {(r.mmsi_lo, r.mmsi_hi): r.label for r in review_labels(df).collect()}
     assert got == {(10, 20): "coordinated"}
+
+
+def test_groups_of_a_long_chain(spark):
+    chain = spark.range(1, 1000).selectExpr("id as mmsi_a", "id + 1 as mmsi_b")
+    got = encounters.connected_groups(chain).groupBy("group_id", "group_size").count().collect()
+    assert [tuple(r) for r in got] == [(1, 1000, 1000)]

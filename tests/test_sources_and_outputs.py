@@ -11,6 +11,7 @@ import pytest
 
 from trackprox.operators import proximity
 from trackprox.plans import closest as cl
+from trackprox.sources import positions
 from trackprox.sources.positions import (ColumnCollisionError, MissingColumnsError, conform,
                                          normalize_columns, normalize_header, read_csv_feed)
 
@@ -62,10 +63,10 @@ def test_collision_raises(spark):
 
 def test_report_and_tracks_written(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
-    t = dt.datetime(2021, 12, 13, 7, 22, 14)
+    t = dt.datetime(2021, 12, 5, 8, 10, 14)
     rows = [  # made up for the test: two vessels passing within a metre
-        ("1", "13/12/2021 07:22:14", "Class A", "111219512", "55.2414755", "14.227597", "Under way", "1.6", None),
-        ("2", "13/12/2021 07:21:21", "Class A", "232018267", "55.2414805", "14.227597", "Under way", "0.7", "MV SCOT CARRIER"),
+        ("1", "05/12/2021 08:10:14", "Class A", "219000111", "55.300000", "14.300000", "Under way", "1.6", None),
+        ("2", "05/12/2021 08:09:21", "Class A", "232000222", "55.300006", "14.300000", "Under way", "0.7", "MV INVENTED"),
     ]
     raw = spark.createDataFrame(rows, "report_id string, ts_raw string, mobile_type string, "
                                       "mmsi string, lat string, lon string, nav_status string, "
@@ -73,15 +74,15 @@ def test_report_and_tracks_written(spark):
     raw = raw.withColumn("report_id", raw["report_id"].cast("long"))
     out = tempfile.mkdtemp(prefix="out-")
     enc = cl.run_closest_encounter(raw, output_dir=out).collect()
-    assert len(enc) == 1 and enc[0].name_a == "MMSI 111219512" and enc[0].time_diff_s == 53
-    assert enc[0].event_ts == dt.datetime(2021, 12, 13, 7, 21, 47)
+    assert len(enc) == 1 and enc[0].name_a == "MMSI 219000111" and enc[0].time_diff_s == 53
+    assert enc[0].event_ts == dt.datetime(2021, 12, 5, 8, 9, 47)
     text = "".join(open(p, encoding="utf-8").read()
                    for p in glob.glob(os.path.join(out, "report", "part-*")))
     lines = text.splitlines()
     assert lines[1] == "=" * 55 and lines[-1] == "=" * 55
-    assert "Vessel A Name        : MMSI 111219512" in lines
-    assert "Collision latitude   : 55.241478" in lines
-    assert "Closest approach     : 0.56 m" in lines
+    assert "Vessel A Name        : MMSI 219000111" in lines
+    assert "Collision latitude   : 55.300003" in lines
+    assert "Closest approach     : 0.67 m" in lines
     assert "SOG B                : 0.7 kn" in lines
     tracks = spark.read.parquet(os.path.join(out, "tracks")).collect()
     assert {r.side for r in tracks} == {"A", "B"}
@@ -108,3 +109,14 @@ def test_join_plan_has_no_cartesian_or_python(spark):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_quoted_fields_keep_their_text(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    # made up for the test: names with quotes and commas
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('Timestamp,MMSI,Latitude,Longitude,SOG,Name\n'
+                '05/12/2021 08:10:14,219000111,55.3,14.3,1.0,"MV ""X"""\n'
+                '05/12/2021 08:10:15,219000112,55.3,14.3,1.0,"say ""hi"", ok"\n')
+    rows = positions.read_csv_feed(spark, folder).select("name").collect()
+    assert sorted(r.name for r in rows) == ['MV "X"', 'say "hi", ok']

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackprox.functions.timefmt import utc_day
+from trackprox.operators.components import connected_components
 from trackprox.operators.proximity import CLOSEST_ORDER, PAIR_COLUMNS
 from trackprox.operators.sequence import number_runs, with_previous
-from trackprox.plans.materialize import keep
 
 _VESSELS = ("mmsi_a", "mmsi_b")
 
@@ -125,34 +125,13 @@ def traffic_density(clean: DataFrame, cell_deg: float = 0.01) -> DataFrame:
         F.sum("count").alias("n_pings"), F.count(F.lit(1)).alias("n_vessels"))
 
 
-def connected_groups(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(pairs: DataFrame) -> DataFrame:
     """Connected components of the graph with one edge per vessel pair that has a pair row.
 
-    Label propagation on edges: every vessel takes the smallest label among itself and its
-    neighbours, round by round, until no label changes. Each round is a join and a grouped
-    ``min`` (checkpointed to cut lineage); the number of rounds grows with the graph's diameter,
-    not its size. Returns (mmsi, group_id = smallest id in the component, group_size).
+    Returns (mmsi, group_id = smallest id in the component, group_size). The number of rounds
+    grows with the logarithm of the longest chain of vessels.
     """
-    edges = keep(pairs.select(*_VESSELS).distinct())
-    both = edges.select(F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst")).unionByName(
-        edges.select(F.col("mmsi_b").alias("src"), F.col("mmsi_a").alias("dst")))
-    both = keep(both)
-    labels = keep(both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-                      .withColumnRenamed("src", "mmsi"))
-    for _ in range(max_rounds):
-        # Each vessel looks at its neighbours' labels and keeps the smallest.
-        seen = (both.join(labels.withColumnRenamed("mmsi", "dst"), "dst")
-                    .groupBy("src").agg(F.min("label").alias("nb")))
-        new = (labels.join(seen.withColumnRenamed("src", "mmsi"), "mmsi", "left")
-                     .select("mmsi", F.least("label", F.coalesce("nb", "label")).alias("label"),
-                             (F.col("nb") < F.col("label")).alias("__changed")))
-        new = keep(new)
-        if new.filter(F.col("__changed")).isEmpty():
-            labels = new.select("mmsi", "label")
-            break
-        labels = new.select("mmsi", "label")
-    else:
-        raise RuntimeError(f"groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("mmsi", F.col("label").alias("group_id"),
-                                              "group_size")
+    groups = connected_components(pairs.select(*_VESSELS).distinct(), *_VESSELS)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("mmsi"), F.col("component").alias("group_id"), "group_size")

@@ -77,8 +77,7 @@ def clean_positions(typed: DataFrame, area: StudyArea = DEFAULT_AREA,
 
 
 def remove_spikes(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
-                  slice_s: int = DEFAULT_SLICE_S, max_rounds: int = 1000,
-                  checkpoint_every: int = 1) -> DataFrame:
+                  slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
     """Remove isolated GPS spikes round by round until a round removes nothing.
 
     A line is a spike when its previous and next surviving lines (strictly earlier / later ts)
@@ -89,7 +88,7 @@ def remove_spikes(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     """
     cur = ruled.select("report_id", "mmsi", "ts", "lat", "lon")
     gap_s = rules.max_gap_h * 3600.0
-    for round_no in range(max_rounds):
+    while True:
         # Neighbours with strictly earlier / later ts: collapse each (mmsi, ts) to one point
         # per side first, so equal-time lines share the same neighbours.
         per_ts = (cur.groupBy("mmsi", "ts")
@@ -115,11 +114,10 @@ def remove_spikes(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
                  & (F.col("gp") <= gap_s) & (F.col("gn") <= gap_s)
                  & (kn_p > rules.max_implied_kn) & (kn_n > rules.max_implied_kn))
         flagged = cand.withColumn("__spike", F.coalesce(spike, F.lit(False)))
-        flagged = keep(flagged) if round_no % checkpoint_every == 0 else flagged
+        flagged = keep(flagged)
         if flagged.filter("__spike").isEmpty():
             return flagged.select("report_id", "mmsi", "ts", "lat", "lon")
         cur = flagged.filter(~F.col("__spike")).select("report_id", "mmsi", "ts", "lat", "lon")
-    raise RuntimeError(f"spike removal did not settle within {max_rounds} rounds")
 
 
 def track_segments(clean: DataFrame, max_pause_s: int = 1800,

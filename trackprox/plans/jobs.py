@@ -548,6 +548,14 @@ def distance_band_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.near_ping_pairs(c, DEFAULT.pairs, bound)
 
 
+def time_tolerance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ping pairs of the exact join whose two reports are at most 60 s apart."""
+    near = distance_band_filter(spark, data_dir)
+    gap = F.abs(F.unix_seconds("ts_a") - F.unix_seconds("ts_b"))
+    return near.withColumn("time_diff_s", gap).filter(F.col("time_diff_s") <= 60).select(
+        "mmsi_a", "mmsi_b", "report_id_a", "report_id_b", "ts_a", "ts_b", "time_diff_s")
+
+
 def coordinate_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping pair the coarse grid keeps (cells, buckets and the degree bound) before
     one row per key."""

@@ -9,7 +9,7 @@ from trackprox.functions.timefmt import utc_text
 from trackprox.params import StudyArea
 
 # Report title and rule line.
-TITLE = "AIS VESSEL COLLISION DETECTION - RESULTS"
+TITLE = "Closest encounter of two moving vessels"
 RULE = "=" * 55
 # Field labels of the report, in order.
 REPORT_LABELS = ("Vessel A MMSI", "Vessel A Name", "Vessel B MMSI", "Vessel B Name",
@@ -73,7 +73,7 @@ def diagnostic(stages: DataFrame, pairs: DataFrame, area: StudyArea) -> DataFram
                .when(F.col("pairs") == 0, F.lit("no_pair")).otherwise(F.lit("ok")))
     stage = F.when(F.col("empty_no").isNotNull(), F.col("empty"))
     message = (F.when(F.col("empty_no").isNotNull(),
-                      F.concat(F.lit("No rows left after stage: "), F.col("empty"),
+                      F.concat(F.lit("The search ran out of position reports at this stage: "), F.col("empty"),
                                F.lit(". Searched " + where + ".")))
                 .when(F.col("pairs") == 0,
                       F.lit("No pair of moving vessels within the distance and time "

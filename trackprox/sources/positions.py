@@ -158,6 +158,7 @@ def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -
     raw = (spark.read
            .option("header", True)
            .option("inferSchema", False)
+           .option("escape", '"')
            .option("mode", "PERMISSIVE")
            .option("encoding", "UTF-8")
            .option("enforceSchema", False)
