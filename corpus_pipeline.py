@@ -18,6 +18,12 @@ from trackprox.llm.secret_ledger import redacted, scan
 from trackprox.plans.materialize import keep, new_folder
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those in ``dropped``. The ids are written first, so Spark knows their size
+    and need not shuffle the texts if they are few."""
+    return docs.join(keep(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
     found = identify(docs, learn(docs))
@@ -28,14 +34,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Of documents linked by a similarity of 0.8 on 5-word n-grams, keep the smallest doc_id."""
     copies = similar_documents(docs, threshold=0.8, shingle_words=5).filter(
         F.col("component_id") != F.col("doc_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, copies)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages in a twentieth of their words or more."""
     found = benchmark_overlap(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.filter(contaminated()).select("doc_id"), "doc_id",
-                     "left_anti").select(*docs.columns)
+    return _without(docs, found.filter(contaminated()))
 
 
 def secrets_redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

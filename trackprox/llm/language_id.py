@@ -81,7 +81,8 @@ def learn(labelled: DataFrame) -> Model:
         "lang", "text", F.xxhash64("text").alias("h"))
     chosen = texts.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS))).agg(F.min("h").alias("h"))
     begin = 1 + F.pmod(F.xxhash64("h"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS))
-    rows = (texts.join(chosen.select("lang", "h"), ["lang", "h"])
+    # At most SAMPLE_TEXTS rows for each language.
+    rows = (texts.join(F.broadcast(chosen.select("lang", "h")), ["lang", "h"])
                  .select("lang", "h", F.substr("text", begin.cast("int"), F.lit(SAMPLE_CHARS))
                          .alias("part")).distinct().orderBy("lang", "h").toArrow().to_pylist())
     sample = {r["lang"]: [] for r in rows}

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackprox.plans.materialize import keep
+
 
 class Rule(NamedTuple):
     """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` characters or more."""
@@ -95,8 +97,9 @@ def findings(documents: DataFrame, ledger: DataFrame,
     spans = (ledger.withColumn("rank", current[F.concat_ws(":", "kind", "version")])
                    .filter("rank is not null")
                    .select("blob", "kind", "rank", F.explode("spans").alias("s")))
-    by_blob = spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
-        "s.start", "rank", "s.end", "kind"))).alias("findings"))
+    # Written first: few texts have findings, so Spark need not shuffle all documents.
+    by_blob = keep(spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
+        "s.start", "rank", "s.end", "kind"))).alias("findings")))
     return (documents.withColumn("__blob", blob_id())
             .join(by_blob.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
             .withColumn("findings", F.coalesce("findings", F.array().cast(
