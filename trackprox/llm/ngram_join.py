@@ -240,9 +240,10 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8,
 
     parts = families.groupBy("component").agg(
         F.ceil(F.count(F.lit(1)) / FAMILY_PART).cast("int").alias("parts"))
-    members = (families.join(parts, "component")
-                       .join(classes.select(F.col("first_id").alias("node"), "copies"), "node")
-                       .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)")))
+    # Written first: if they are few, the sets need only one shuffle.
+    members = keep(families.join(parts, "component")
+                   .join(classes.select(F.col("first_id").alias("node"), "copies"), "node")
+                   .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)")))
     wanted = key_filter(families.select(F.xxhash64("node").alias("k")), "k")
     sets = docs.mapInArrow(_whole_sets(shingle_words, wanted), f"doc_id {kind}, shingles binary")
     dealt = (members.join(sets, F.col("node") == F.col("doc_id"))
