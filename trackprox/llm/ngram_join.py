@@ -7,7 +7,8 @@ work depends on their size:
   are enumerated. Linked light sets share one.
 * **Heavy sets** have too many. The hash range is cut into blocks, one more than the n-grams by
   which linked sets of that size can differ, so linked sets are equal in some block. An inverted
-  list holds the sets of each block content.
+  list holds the sets of each block content. Blocks with hardly an n-gram say little, so they are
+  listed together with the blocks after them.
 
 The boundary between both is where the total cost, estimated from the number of sets of each size,
 is least. Sets that share a subset or list form families. Within a family, the inverted lists of
@@ -37,6 +38,8 @@ MOST_LIGHT = 32
 #: Cost of an entry of an inverted list, as entries of enumerated subsets: unlike these, it often
 #: leads to a pair that does not link and has to be compared.
 SCAN_COST = 4.0
+#: N-grams that the content of a list has at least, so that sets seldom meet by chance.
+TELLING = 2
 #: Sets of a family that one task compares with as many others.
 FAMILY_PART = 1024
 
@@ -47,7 +50,7 @@ class Sizes:
     def __init__(self, threshold: float):
         self.least = Fraction(str(threshold))
         self.steps = [1]
-        self._cuts: dict[int, np.ndarray] = {}
+        self._cuts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def step(self, n: int) -> int:
         """The number of the size range of ``n``; linked sets are in the same or adjacent ones."""
@@ -65,11 +68,12 @@ class Sizes:
         both = small + math.floor(small / self.least)
         return math.floor((1 - self.least) / (1 + self.least) * both) + 1
 
-    def cuts(self, step: int) -> np.ndarray:
-        """Where the hash range is cut into the blocks of ``step``."""
+    def cuts(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the hash range is cut into the blocks of ``step``, and a hash to name each block."""
         if step not in self._cuts:
             m = self.blocks(step)
-            self._cuts[step] = np.array([(k << 64) // m for k in range(1, m)], np.uint64)
+            self._cuts[step] = (np.array([(k << 64) // m for k in range(1, m)], np.uint64),
+                                mix((np.arange(m) + (step + 1) * 2**32).astype(np.uint64)))
         return self._cuts[step]
 
     def dropped(self, n: int) -> int:
@@ -90,6 +94,53 @@ class Sizes:
         return min(range(1, MOST_LIGHT + 1), key=cost)
 
 
+def _chains(blocks: list[list[int]], first: int) -> Iterator[int]:
+    """Sums of what a set and a linked one can share from block ``first`` on, going round, until
+    these are ``TELLING`` n-grams.
+
+    Linked sets differ by fewer n-grams than there are blocks. By the cycle lemma, there is a block
+    from which on any k blocks in a row hold fewer than k differences. Both sets leave out up to so
+    many n-grams in every way, so both come to the sum of those they share.
+    """
+    states = [(sum(blocks[first]), len(blocks[first]), 0)]
+    for k in range(1, len(blocks)):
+        block, longer = blocks[(first + k) % len(blocks)], []
+        for total, n, left_out in states:
+            for more in range(min(len(block), k - left_out) + 1):
+                for out in combinations(block, more):
+                    state = (total + sum(block) - sum(out), n + len(block) - more, left_out + more)
+                    if state[1] < TELLING:
+                        longer.append(state)
+                    else:
+                        yield state[0]
+        states = longer
+    yield from (total for total, _, _ in states)
+
+
+def _listed(own: np.ndarray, mixed: np.ndarray, cuts: np.ndarray,
+            names: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of the lists that a set is in, for blocks between ``cuts``."""
+    cut = np.concatenate([[0], np.searchsorted(own, cuts), [len(own)]])
+    sums = np.zeros(len(own) + 1, np.uint64)
+    np.cumsum(mixed, out=sums[1:])
+    n, total = np.diff(cut), sums[cut[1:]] - sums[cut[:-1]]
+    yield (names + total)[n >= TELLING]
+    few = np.flatnonzero(n < TELLING)
+    after = (few + 1) % len(n)
+    # Mostly, one more block is enough, less any one of its n-grams.
+    enough = (n[few] + n[after] > TELLING) & (len(n) > 1)
+    k, j = few[enough], after[enough]
+    both = names[k] + total[k] + total[j]
+    yield both
+    skip = np.repeat(cut[j] - np.cumsum(n[j]) + n[j], n[j])
+    yield np.repeat(both, n[j]) - mixed[np.arange(len(skip)) + skip]
+    if not enough.all():
+        grams = [mixed[a:b].tolist() for a, b in zip(cut[:-1], cut[1:])]
+        for k in few[~enough].tolist():
+            found = [x & (2**64 - 1) for x in _chains(grams, k)]
+            yield names[k] + np.array(found, np.uint64)
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text. A shorter text is one n-gram."""
     words = words_of(batch["text"], NOT_SPACE)
@@ -125,15 +176,11 @@ def _meeting_keys(size: int, threshold: float, heavy: int, firsts: np.ndarray):
             total = mixed.sum()
             for k in range(sizes.dropped(len(own)) + 1):
                 out = np.array([sum(x) for x in combinations(mixed.tolist(), k)], object)
-                yield mix(total - np.array(out & (2**64 - 1), np.uint64))
+                yield total - np.array(out & (2**64 - 1), np.uint64)
         if len(own) >= sizes.least * heavy:
-            sums = np.zeros(len(own) + 1, np.uint64)
-            np.cumsum(mixed, out=sums[1:])
             step = sizes.step(len(own))
             for s in (step, step - 1)[:1 + (step > 0)]:
-                cut = np.concatenate([[0], np.searchsorted(own, sizes.cuts(s)), [len(own)]])
-                block = (np.arange(len(cut) - 1) + (s + 1) * 2**32).astype(np.uint64)
-                yield mix(mix(block) + sums[cut[1:]] - sums[cut[:-1]])
+                yield from _listed(own, mixed, *sizes.cuts(s))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -144,7 +191,8 @@ def _meeting_keys(size: int, threshold: float, heavy: int, firsts: np.ndarray):
                      for s in _sets(batch, size)]
             row = np.repeat(np.arange(len(found)), [len(x) for x in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), batch["doc_id"].take(pa.array(row))],
+                [pa.array(mix(np.concatenate(found)).view(np.int64)),
+                 batch["doc_id"].take(pa.array(row))],
                 ["key", "doc_id"])
 
     return run
