@@ -9,7 +9,8 @@ import tempfile
 
 import pytest
 
-from trackprox.operators import proximity
+from trackprox.operators import proximity, quality
+from trackprox.params import BoundedGrid
 from trackprox.plans import closest as cl
 from trackprox.sources import positions
 from trackprox.sources.positions import (ColumnCollisionError, MissingColumnsError, conform,
@@ -19,7 +20,7 @@ HEADER = "Report id,# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigatio
 
 
 def test_normalize_header():
-    assert normalize_header("﻿# Timestamp") == "Timestamp"
+    assert normalize_header("\ufeff# Timestamp") == "Timestamp"
     assert normalize_header(" Type of mobile ") == "Type_of_mobile"
     assert normalize_header("a - b/c") == "a_b_c"
     assert normalize_header("__x__") == "x"
@@ -27,7 +28,7 @@ def test_normalize_header():
 
 def _write(folder, name, text, bom=False):
     with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
-        fh.write(("﻿" if bom else "") + text)
+        fh.write(("\ufeff" if bom else "") + text)
 
 
 def test_csv_feed_reads_all_text_and_file_names(spark):
@@ -120,3 +121,40 @@ def test_quoted_fields_keep_their_text(spark):
                 '05/12/2021 08:10:15,219000112,55.3,14.3,1.0,"say ""hi"", ok"\n')
     rows = positions.read_csv_feed(spark, folder).select("name").collect()
     assert sorted(r.name for r in rows) == ['MV "X"', 'say "hi", ok']
+
+
+def test_scan_follows_each_header(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    # made up for the test: exchanged columns, a line break in a name and a short line
+    for name, text in (("a", '\ufeff# Timestamp,MMSI,Latitude,Longitude,Name\nt1,007, 1 ,2,"A,\nB"\nt2,8\n'),
+                       ("b", 'MMSI,Longitude,Latitude,# Timestamp\n9,4,3,\n')):
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows = positions.scan_csv_files(spark, folder).select(
+        "Timestamp", "MMSI", "Latitude", "Longitude", "Name").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[1]) == [
+        ("t1", "007", " 1 ", "2", "A,\nB"), ("t2", "8", None, None, None), (None, "9", "3", "4", None)]
+    with pytest.raises(FileNotFoundError):
+        positions.scan_csv_files(spark, tempfile.mkdtemp(prefix="none-"))
+
+
+def test_quarantine_splits_all_lines(spark):
+    # made up for the test
+    typed = spark.createDataFrame(
+        [(1, "f", "x", "1", None, 1, 55.0, 14.0), (2, "f", "t", "1", dt.datetime(2021, 12, 3), 1, 55.0, 14.0)],
+        "report_id long, src_file string, ts_raw string, mmsi_raw string, ts timestamp, mmsi long, "
+        "lat double, lon double")
+    out = tempfile.mkdtemp(prefix="out-")
+    bad = quality.quarantine_bad_reports(typed, out).collect()
+    assert [(r.report_id, r.reason) for r in bad] == [(1, "bad_time")]
+    assert [r.report_id for r in spark.read.parquet(f"{out}/accepted").collect()] == [2]
+
+
+def test_coordinate_filter_measures_no_distance(spark):
+    at = dt.datetime(2021, 12, 3, 7)
+    rows = [(k, k, None, at, 55.2, lon, 3.0, 0.0) for k, lon in ((1, 14.2), (2, 14.2), (3, 14.2001), (4, 14.3))]
+    df = spark.createDataFrame(rows, "report_id long, mmsi long, name string, ts timestamp, "
+                                     "lat double, lon double, sog double, cog double")
+    kept = proximity.coordinate_prefilter(df, BoundedGrid()).select("mmsi_a", "mmsi_b").collect()
+    # Vessels 1 and 2 are at the same place, which the distance test would drop.
+    assert sorted(map(tuple, kept)) == [(1, 2), (1, 3), (2, 3)]

@@ -144,6 +144,16 @@ def _pair_columns(pairs: DataFrame) -> DataFrame:
         "distance_m")
 
 
+def coordinate_prefilter(pings: DataFrame, grid: BoundedGrid, max_s: float = DEFAULT_PAIRS.max_s,
+                         hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Candidate ping pairs of the coarse grid whose latitudes and longitudes each differ by at
+    most ``grid.degree_bound``: what is left to measure before the distance test."""
+    cand = _orient(candidate_ping_pairs(pings, grid.bucket_s, grid.cell_deg, grid.cell_deg,
+                                        int(max_s), hot_cell_rows))
+    return cand.filter((F.abs(F.col("lat_a") - F.col("lat_b")) <= grid.degree_bound)
+                       & (F.abs(F.col("lon_a") - F.col("lon_b")) <= grid.degree_bound))
+
+
 def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
                     max_abs_lat: float = 60.0, grid: BoundedGrid | None = None,
                     hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
@@ -157,21 +167,16 @@ def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
     requires neighbouring one-minute buckets, neighbouring ``grid.cell_deg`` cells and
     coordinate gaps within ``grid.degree_bound``; it returns a subset of the exact pairs.
     """
-    src = pings
     if grid is None:
         bucket_s, cell_h, cell_w = grid_for(rules, max_abs_lat)
         src = pings.withColumn(
             "lat", F.when(F.abs("lat") <= max_abs_lat, F.col("lat"))
                     .otherwise(F.raise_error(F.lit(
                         f"ping latitude beyond the grid bound {max_abs_lat}")).cast("double")))
+        cand = _orient(candidate_ping_pairs(src, bucket_s, cell_h, cell_w, int(rules.max_s),
+                                            hot_cell_rows))
     else:
-        bucket_s, cell_h, cell_w = grid.bucket_s, grid.cell_deg, grid.cell_deg
-    cand = _orient(candidate_ping_pairs(src, bucket_s, cell_h, cell_w, int(rules.max_s),
-                                        hot_cell_rows))
-    if grid is not None:
-        q = grid.degree_bound
-        cand = cand.filter((F.abs(F.col("lat_a") - F.col("lat_b")) <= q)
-                           & (F.abs(F.col("lon_a") - F.col("lon_b")) <= q))
+        cand = coordinate_prefilter(pings, grid, rules.max_s, hot_cell_rows)
     # The distance comes out of a one-element ``inline`` so it is computed once per
     # candidate: a plain column would be copied into each side of the band test.
     dist = F.inline(F.array(F.struct(

@@ -37,22 +37,26 @@ def quarantine_reason(typed_with_raw: DataFrame) -> Column:
              .when(bad_pos, "bad_position"))
 
 
-def split_quarantine(raw: DataFrame, typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined lines with their reason, every other typed line unchanged)."""
     flagged = typed.withColumn("__reason", quarantine_reason(typed))
-    bad = flagged.filter(F.col("__reason").isNotNull())
+    bad = flagged.filter(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     good = flagged.filter(F.col("__reason").isNull()).drop("__reason")
     return bad, good
 
 
-def quarantine_bad_reports(raw_typed: DataFrame) -> DataFrame:
-    """Lines that cannot be used at all, each with the first check it fails.
+def quarantine_bad_reports(raw_typed: DataFrame, output_dir: str) -> DataFrame:
+    """Write the lines that cannot be used at all, each with the first check it fails, to the
+    table ``quarantine`` in ``output_dir`` and all others to ``accepted``; return the former.
 
     ``raw_typed`` is the typed table with the raw id text kept as ``mmsi_raw``.
     """
-    flagged = raw_typed.withColumn("reason", quarantine_reason(raw_typed))
-    return (flagged.filter(F.col("reason").isNotNull())
-                   .select("report_id", "src_file", "ts_raw", "mmsi_raw", "reason"))
+    bad, good = split_quarantine(raw_typed)
+    tables = {"quarantine": bad.select("report_id", "src_file", "ts_raw", "mmsi_raw", "reason"),
+              "accepted": good.drop("mmsi_raw")}
+    for name, lines in tables.items():
+        lines.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+    return raw_typed.sparkSession.read.parquet(f"{output_dir.rstrip('/')}/quarantine")
 
 
 def dedupe_reports(raw: DataFrame) -> DataFrame:

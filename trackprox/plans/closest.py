@@ -114,12 +114,13 @@ def run_closest_encounter(raw: DataFrame, settings: SearchSettings = SearchSetti
     from trackprox.plans import report as rp
     clean = clean_table(raw, settings)
     pairs = exact_pairs(clean, settings)
-    best = closest(pairs, 1)
+    # One row, written so that the outputs do not search again.
+    best = keep(closest(pairs, 1)) if output_dir else closest(pairs, 1)
     encounter = as_encounters(best)
     if output_dir:
-        stages = stage_counts(raw, clean, settings)
+        stages = keep(stage_counts(raw, clean, settings))
         lines = rp.report_lines(rp.report_fields(encounter)).unionByName(
-            rp.diagnostic_lines(rp.diagnostic(stages, pairs, settings.area)))
+            rp.diagnostic_lines(rp.diagnostic(stages, best, settings.area)))
         rp.write_text(lines, f"{output_dir.rstrip('/')}/report")
         tracks = encounter_tracks(clean, best.withColumn("rank", F.lit(1)), settings)
         (tracks.select("side", "seq", "mmsi", "report_id", "ts", "lat", "lon", "sog",

@@ -6,8 +6,9 @@ DataFrame. Defaults are those of the December 2021 study: the 50 nautical mile c
 55.225 N, 14.245 E, December 2021, pairs 0.5 to 500 m and at most 120 s apart.
 
 Jobs that need the clean pings keep them once (a reliable checkpoint in the session's
-checkpoint folder). When the session sets ``trackprox.output.dir``, the closest-encounter
-job also writes its report, tracks and funnel there.
+checkpoint folder). Jobs that also write files or tables (report, tracks, funnel, quarantined
+lines) put them in the folder ``trackprox.output.dir`` of the session's settings, or in a new one
+of the run under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from trackprox.operators.typed import typed_lines
 from trackprox.params import DEFAULT_AREA, BoundedGrid, PairRules
 from trackprox.plans import closest as cl
 from trackprox.plans import report as rp
+from trackprox.plans.materialize import new_folder
 from trackprox.sources.positions import read_positions
 
 DEFAULT = cl.SearchSettings()
@@ -33,6 +35,11 @@ ALL_VESSELS = cl.SearchSettings(rules=DEFAULT.rules.with_changes(exclude_names=F
 DEPLOYED = cl.SearchSettings(pairs=PairRules(max_s=60), grid=BoundedGrid(cell_deg=0.002))
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where jobs write their reports and tables."""
+    return spark.conf.get("trackprox.output.dir", None) or new_folder(spark, "output")
+
+
 def _table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -229,15 +236,14 @@ def event_position_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest encounter of two moving vessels, default period and area.
 
-    Writes the report, tracks and funnel when ``trackprox.output.dir`` is set.
+    Also writes its report (or why there is none), tracks and funnel.
     """
-    out = spark.conf.get("trackprox.output.dir", None)
-    return cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, out)
+    return cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, output_folder(spark))
 
 
 def closest_encounter_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest encounter with 60 s tolerance and the 0.002 degree candidate grid."""
-    return cl.closest_encounter(clean(spark, data_dir, DEPLOYED), DEPLOYED)
+    return cl.run_closest_encounter(positions(spark, data_dir), DEPLOYED, output_folder(spark))
 
 
 def closest_encounter_all_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,9 +353,10 @@ def _closest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' clean tracks from 10 minutes before to 10 minutes after the closest
-    encounter, numbered per side."""
-    return _closest_tracks(spark, data_dir).select(
-        "side", "seq", "mmsi", "report_id", "ts", "lat", "lon", "sog", "offset_min")
+    encounter, numbered per side, as written next to the report."""
+    out = output_folder(spark)
+    cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, out)
+    return spark.read.parquet(f"{out}/tracks")
 
 
 def trajectory_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,8 +365,8 @@ def trajectory_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve labelled fields of the closest-encounter report."""
-    return rp.report_fields(cl.closest_encounter(clean(spark, data_dir)))
+    """The twelve labelled fields of the closest-encounter report, which is written too."""
+    return rp.report_fields(closest_encounter(spark, data_dir))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,18 +376,19 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_result_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the closest-encounter search returned nothing (or 'ok')."""
-    raw = positions(spark, data_dir)
-    c = cl.clean_table(raw, DEFAULT)
-    return rp.diagnostic(cl.stage_counts(raw, c, DEFAULT), cl.exact_pairs(c), DEFAULT.area)
+    """Why the closest-encounter search returned nothing (or 'ok'); then, the file of the report
+    says so too."""
+    out = output_folder(spark)
+    best = cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, out)
+    return rp.diagnostic(spark.read.parquet(f"{out}/stage_counts"), best, DEFAULT.area)
 
 
 # ---- data quality ------------------------------------------------------------------------
 
 def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines unusable at all, with the first reason."""
+    """Lines unusable at all, with the first reason; they and all others get their own tables."""
     raw = positions(spark, data_dir).withColumn("mmsi_raw", F.col("mmsi"))
-    return quality.quarantine_bad_reports(typed_lines(raw))
+    return quality.quarantine_bad_reports(typed_lines(raw), output_folder(spark))
 
 
 def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,9 +516,10 @@ def _grid(spark: SparkSession, data_dir: str):
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean pings with their time bucket (width = the 120 s tolerance)."""
+    """Clean pings with the start of their time bucket (width = the 120 s tolerance)."""
     c, (b, h, w) = _grid(spark, data_dir)
-    return proximity.with_cell_keys(c, b, h, w).select("report_id", "mmsi", "ts", "t_cell")
+    return proximity.with_cell_keys(c, b, h, w).select(
+        "report_id", "mmsi", "ts", F.timestamp_seconds(F.col("t_cell") * b).alias("bucket_ts"))
 
 
 def grid_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,10 +566,11 @@ def time_tolerance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ping pair the coarse grid keeps (cells, buckets and the degree bound) before
-    one row per key."""
-    c, _ = _grid(spark, data_dir)
-    return proximity.near_ping_pairs(c, DEFAULT.pairs, grid=BoundedGrid())
+    """Every ping pair the coarse grid keeps (cells, buckets and the degree bound), before its
+    distance is measured."""
+    return proximity.coordinate_prefilter(clean(spark, data_dir), BoundedGrid()).select(
+        "mmsi_a", "mmsi_b", "report_id_a", "report_id_b", "ts_a", "ts_b", "lat_a", "lon_a", "lat_b",
+        "lon_b")
 
 
 def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:

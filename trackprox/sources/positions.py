@@ -6,10 +6,13 @@ casts of ``trackprox.operators.typed`` so that no bad value can fail the read.
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Header names (after normalising) that a raw position file must have.
 REQUIRED_HEADERS = ("Timestamp", "MMSI", "Latitude", "Longitude")
@@ -173,6 +176,35 @@ def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -
     return to_operator_names(conformed)
 
 
+def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV files in ``folder`` as one table of text, every value as delivered.
+
+    Each value belongs to the column that its own file's header names, so files may order their
+    columns differently or lack some. Names are normalised; an empty field is NULL, and so are
+    those that a short line lacks. Quoted fields may hold commas, quotes and line breaks. Only the
+    header lines are read outside Spark's tasks.
+    """
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in (f.getPath() for f in fs.globStatus(pattern) or []):
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+        header = next(csv.reader([reader.readLine() or ""]), [])
+        reader.close()
+        by_header.setdefault(tuple(header), []).append(path.toString())
+    if not by_header:
+        raise FileNotFoundError(f"no CSV file in {folder}")
+    tables = []
+    for header, paths in by_header.items():
+        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
+        lines = normalize_columns(spark.read.schema(schema).options(
+            header=True, multiLine=True, escape='"', mode="PERMISSIVE").csv(paths))
+        tables.append(lines.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c)
+                                    for c in lines.columns]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def normalized_names(names: DataFrame, column: str = "raw_name") -> DataFrame:
     """For a table of raw header names: one row per distinct name with its normalised form
     and whether another name of the table normalises to the same name (ignoring case)."""
