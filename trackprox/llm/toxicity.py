@@ -9,7 +9,8 @@ The sum over a text's clauses is turned into a score by what labelled texts with
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -94,17 +95,19 @@ def _sums(attacks: dict[str, float]):
         return max((attacks.get(x, 0.0) for x in
                     [word[:k] for k in range(SHORTEST, LONGEST + 1)] + [f"{word} "]))
 
-    def clause(words: list[str]) -> float:
-        mood, total = frozenset(), 0.0
-        for word in words:
-            if word in roles:
-                mood = moves[mood, roles[word]]
-            total += weight(word)
-        for m in mood:
-            total *= FACTORS[m]
+    def clause(words: list[str], weigh: Callable[[str], float]) -> float:
+        total = sum(map(weigh, words))
+        if total:
+            mood = frozenset()
+            for word in words:
+                if word in roles:
+                    mood = moves[mood, roles[word]]
+            for m in mood:
+                total *= FACTORS[m]
         return total
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weigh = lru_cache(1 << 16)(weight)
         for batch in slices(batches, "text"):
             data, bounds = joined(batch["text"])
             inside = np.concatenate([[False], LETTER_OR_DIGIT[data]])
@@ -114,7 +117,7 @@ def _sums(attacks: dict[str, float]):
             total = np.zeros(len(batch))
             for k in np.unique(np.searchsorted(bounds, word[like], "right") - 1):
                 for part in _CLAUSE.split(batch["text"][int(k)].as_py().lower()):
-                    total[k] += clause(_WORD.findall(part))
+                    total[k] += clause(_WORD.findall(part), weigh)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total)],
                                              [*batch.schema.names, "attack"])
 
