@@ -28,7 +28,7 @@ from trackprox.plans.materialize import keep
 DEPTH, LEAST_SHARE = 6, 1e-5
 #: A context keeps its own distribution if it saves this many nats over all its occurrences.
 DIVERGENCE = 20.0
-#: The most common words are looked up by every task; all others are joined.
+#: The most common words are looked up by every task; all others are joined, with the same result.
 COMMON = 1 << 16
 #: Weight of word counts in the mixture.
 COUNTED = 0.3
@@ -161,7 +161,8 @@ def _symbol_scores(tree: Tree, symbols: np.ndarray, first: np.ndarray) -> np.nda
 
 def _score(tree: Tree, common: np.ndarray, counts: np.ndarray, total: float):
     """Rows (doc_id, score, n_tokens, known, base, rest): ``known`` and ``base`` cover the common
-    words, ``rest`` lists the others."""
+    words. ``rest`` lists the others with the log10 of their spelling's probability; ``score`` takes
+    them as unseen."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -183,7 +184,8 @@ def _score(tree: Tree, common: np.ndarray, counts: np.ndarray, total: float):
                 [batch["doc_id"], pa.array(add(mixed)), pa.array(np.diff(first)),
                  pa.array(add(found).astype(np.int64)), pa.array(add(np.where(found, base, 0))),
                  per_text(np.bincount(text[rest], minlength=len(batch)),
-                          {"word": pa.array(words[rest].view(np.int64))})],
+                          {"word": pa.array(words[rest].view(np.int64)),
+                           "spelt": pa.array(spelt[rest])})],
                 ["doc_id", "score", "n_tokens", "known", "base", "rest"])
 
     return run
@@ -234,12 +236,15 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     scored = keep(documents.select("doc_id", "text").mapInArrow(
         _score(tree, common[order], often[order], total),
         f"doc_id {kind}, score double, n_tokens long, known long, base double, "
-        "rest array<struct<word:long>>").dropDuplicates(["doc_id"]))
-    rest = (scored.select("doc_id", F.explode("rest.word").alias("word"))
-                  .join(words, "word").groupBy("doc_id")
-                  .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("add")))
+        "rest array<struct<word:long,spelt:double>>").dropDuplicates(["doc_id"]))
+    # Rare words that were seen: their counts replace those of an unseen word in the mixture.
+    mixed = lambda n: ((1 - COUNTED) * F.pow(F.lit(10.0), "spelt") + COUNTED * 10 ** -total * n)
+    rest = (scored.select("doc_id", F.inline("rest")).join(words, "word").groupBy("doc_id")
+                  .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("add"),
+                       F.sum(F.log10(mixed(F.col("n") + 1) / mixed(F.lit(1)))).alias("gain")))
     missed = (F.size("rest") * F.lit(-total))
     return scored.join(rest, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + missed + F.coalesce("add", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + missed + F.coalesce("add", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
