@@ -1,6 +1,7 @@
 """Score texts with a probabilistic suffix tree over characters.
 
-Contexts are the bytes before a symbol, up to ``DEPTH``. A context keeps its own distribution of
+A symbol is one of the most common bytes, or half of a rarer one, so that all bytes are told apart.
+Contexts are the symbols before another, up to ``DEPTH``. A context keeps its own distribution of
 next symbols only where it diverges enough from that of the shorter one; distributions are
 smoothed by the shorter context's. A text is read once, each symbol scored in the state of the
 longest context that the tree has. Counts cover all training texts.
@@ -37,17 +38,46 @@ END = 1
 
 _BITS, _PIECE = 6, 512
 _SYMBOLS = 1 << _BITS
-_SPACE, _END, _OTHER = 0, 1, 2
+#: The first symbols of bytes that take two. All other symbols stand for one byte each.
+_SPACE, _END, _PAIRS = 0, 1, range(2, 5)
 
 
-def _symbols(column: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts with single spaces and an end each, where each text begins, and the
-    bytes they stand for."""
+def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (byte, n) for all texts, and one with byte -1 for the number of texts."""
+    total, texts = np.zeros(256, np.int64), 0
+    for batch in slices(batches, "text"):
+        total += np.bincount(joined(batch["text"])[0], minlength=256)
+        texts += len(batch)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, 256, dtype=np.int32)),
+                                      pa.array(np.append(texts, total))], ["byte", "n"])
+
+
+def _code(counts: np.ndarray) -> np.ndarray:
+    """The first and second symbol of each byte, given how often each occurs. The most common bytes
+    have no second one (0); no two bytes share their symbols, but for white space and A-Z."""
+    counts = np.bincount(LOWER, counts, 256)
+    own = np.flatnonzero(NOT_SPACE & (LOWER == np.arange(256)))
+    own = own[np.argsort(-counts[own], kind="stable")]
+    single = _SYMBOLS - _PAIRS.stop
+    code = np.zeros((2, 256), np.uint8)
+    code[0, own[:single]] = np.arange(_PAIRS.stop, _SYMBOLS)
+    first, second = np.divmod(np.arange(len(own) - single), _SYMBOLS - _PAIRS.start)
+    code[:, own[single:]] = first + _PAIRS.start, second + _PAIRS.start
+    return code[:, LOWER]
+
+
+def _symbols(column: pa.Array, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of all texts with single spaces and an end each, and where each text begins."""
     data, bounds = joined(column)
-    out = code[data]
+    out, second = code[0][data], code[1][data]
     out[bounds[1:] - 1] = _END
     kept = (out != _SPACE) | np.concatenate([[False], out[:-1] > _END])
-    return out[kept], np.concatenate([[0], np.cumsum(kept)])[bounds], data
+    size = kept.astype(np.int64) + (second > 0)
+    pairs = np.flatnonzero(second)
+    first = np.concatenate([[0], np.cumsum(size)])
+    out = np.repeat(out, size)
+    out[first[pairs] + 1] = second[pairs]
+    return out, first[bounds]
 
 
 def _words(data_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +101,7 @@ def _counts(code: np.ndarray):
         words, runs = Tally(), Tally()
         for batch in slices(batches, "text"):
             words.add(_words(batch["text"])[0])
-            symbols, first, _ = _symbols(batch["text"], code)
+            symbols, first = _symbols(batch["text"], code)
             # Before a text there are only ends.
             lead = np.full(DEPTH, _END, np.uint8)
             long = np.concatenate([lead, symbols]).astype(np.uint64)
@@ -94,13 +124,12 @@ def _counts(code: np.ndarray):
 
 class Tree(NamedTuple):
     code: np.ndarray
-    other: float
     move: np.ndarray
     log10: np.ndarray
     start: int
 
 
-def _grow(rows: pa.Table, code: np.ndarray, rare: int) -> Tree:
+def _grow(rows: pa.Table, code: np.ndarray) -> Tree:
     """Build the automaton from counts (size, context, symbol, n) of all frequent contexts."""
     size, context, symbol, n = (rows[c].to_numpy() for c in ("size", "context", "symbol", "n"))
     node, which = np.unique((size << 56) | context, return_inverse=True)
@@ -127,8 +156,7 @@ def _grow(rows: pa.Table, code: np.ndarray, rare: int) -> Tree:
         move[parent[real], text[below][real] & (_SYMBOLS - 1)] = below[real]
     ends = find(np.array([DEPTH]), np.array([sum(_END << _BITS * k for k in range(DEPTH))]))[0]
     start = ends if depth[ends] == DEPTH and text[ends] & 63 == _END else move[0, _END]
-    return Tree(code, -np.log10(max(1, rare)), move.ravel(),
-                np.log10(chance).astype(np.float32).ravel(), int(start))
+    return Tree(code, move.ravel(), np.log10(chance).astype(np.float32).ravel(), int(start))
 
 
 def _symbol_scores(tree: Tree, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -155,7 +183,6 @@ def _symbol_scores(tree: Tree, symbols: np.ndarray, first: np.ndarray) -> np.nda
         key = (state[:n] << _BITS) + symbols[at]
         out[at] = tree.log10[key]
         state = tree.move[key]
-    out[symbols == _OTHER] += tree.other
     return out
 
 
@@ -171,7 +198,7 @@ def _score(tree: Tree, common: np.ndarray, counts: np.ndarray, total: float):
             at = np.minimum(np.searchsorted(common, words), len(common) - 1)
             found = common[at] == words
             base = np.log10(np.where(found, counts[at], 0) + 1.0) - total
-            symbols, begins, _ = _symbols(batch["text"], tree.code)
+            symbols, begins = _symbols(batch["text"], tree.code)
             each = _symbol_scores(tree, symbols, begins)
             # A word goes with the space after it; the end of a text is one of its own.
             new = np.concatenate([[True], symbols[:-1] <= _END]) | (symbols == _END)
@@ -201,13 +228,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     Without training texts, every token is unknown.
     """
     texts = training.select("text")
-    seen = texts.agg(F.count(F.lit(1))).first()[0]
-    # Bytes beyond the most common letters of Latin scripts share a symbol.
-    code = np.full(256, _OTHER, np.uint8)
-    code[~NOT_SPACE] = _SPACE
-    own = [*range(97, 123), *b"0123456789.,-'", *range(0xA0, 0xB0), 0xC3]
-    code[own] = np.arange(3, 3 + len(own))
-    code = code[LOWER]
+    often = {r["byte"]: r["n"] for r in texts.mapInArrow(_byte_counts, "byte int, n long")
+             .groupBy("byte").agg(F.sum("n").alias("n")).collect()}
+    seen = often.get(-1, 0)
+    code = _code(np.array([often.get(b, 0) for b in range(256)]))
     counts = keep(texts.mapInArrow(_counts(code), "kind int, key long, n long")
                        .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     words = counts.filter("kind = 0").select(F.col("key").alias("word"), "n")
@@ -230,7 +254,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         F.col("size").cast("long"), "context", "symbol", "n").toArrow()
     if not rows.num_rows:
         rows = pa.table({c: [0] for c in ("size", "context", "symbol", "n")})
-    tree = _grow(rows, code, int((code == _OTHER).sum()))
+    tree = _grow(rows, code)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = keep(documents.select("doc_id", "text").mapInArrow(
