@@ -26,7 +26,9 @@ from trackprox.plans.materialize import keep
 
 #: Longest context. A context has to make up this share of all symbols to be in the tree, which
 #: bounds the tree to DEPTH / LEAST_SHARE contexts.
-DEPTH, LEAST_SHARE = 6, 1e-5
+DEPTH, LEAST_SHARE = 8, 1e-5
+#: Longer contexts than this are counted only where all parts of SHORT + 1 symbols are frequent.
+SHORT = 5
 #: A context keeps its own distribution if it saves this many nats over all its occurrences.
 DIVERGENCE = 20.0
 #: The most common words are looked up by every task; all others are joined, with the same result.
@@ -94,34 +96,88 @@ def _words(data_column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[order], np.searchsorted(start[order], bounds)
 
 
+def _runs(symbols: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol with the ``size`` before it as a number, and its place in its text. Before a text
+    there are only ends."""
+    place = np.arange(len(symbols)) - np.repeat(first[:-1], np.diff(first))
+    out, done = symbols.astype(np.uint64), 1
+    while done <= size:
+        step = min(done, size + 1 - done)
+        out[step:] |= out[:-step] << np.uint64(_BITS * step)
+        done += step
+    early = np.flatnonzero(place < size)
+    own = (np.uint64(1) << (_BITS * (place[early] + 1)).astype(np.uint64)) - np.uint64(1)
+    ends = np.uint64(sum(_END << _BITS * k for k in range(size + 1)))
+    out[early] = (out[early] & own) | (ends & ~own)
+    return out, place
+
+
+def _slot(runs: np.ndarray) -> np.ndarray:
+    """Where a table of 2**24 flags has that of a run; some runs share a flag."""
+    return (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
+
+
+def _tallied(kind: int, tally: Tally) -> Iterator[pa.RecordBatch]:
+    keys, n = tally.merge()
+    for k in range(0, len(keys), 1 << 16):
+        part = slice(k, k + (1 << 16))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys[part]), kind, np.int32)),
+             pa.array(keys[part].view(np.int64)), pa.array(n[part])], ["kind", "key", "n"])
+
+
 def _counts(code: np.ndarray):
-    """Rows (kind, key, n): counts of words (0) and of runs of DEPTH + 1 symbols (1)."""
+    """Rows (kind, key, n): counts of words (0) and of runs of SHORT + 1 symbols (1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, runs = Tally(), Tally()
         for batch in slices(batches, "text"):
-            words.add(_words(batch["text"])[0])
-            symbols, first = _symbols(batch["text"], code)
-            # Before a text there are only ends.
-            lead = np.full(DEPTH, _END, np.uint8)
-            long = np.concatenate([lead, symbols]).astype(np.uint64)
-            place = np.arange(len(symbols)) - np.repeat(first[:-1], np.diff(first))
-            total = np.zeros(len(symbols), np.uint64)
-            for back in range(DEPTH, -1, -1):
-                part = long[DEPTH - back:len(long) - back]
-                total = (total << np.uint64(_BITS)) | np.where(place >= back, part, _END)
-            runs.add(total)
+            words.add(*np.unique(_words(batch["text"])[0], return_counts=True))
+            runs.add(*np.unique(_runs(*_symbols(batch["text"], code), SHORT)[0],
+                                return_counts=True))
         for kind, tally in enumerate((words, runs)):
-            keys, n = tally.merge()
-            for k in range(0, len(keys), 1 << 16):
-                part = slice(k, k + (1 << 16))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys[part]), kind, np.int32)),
-                     pa.array(keys[part].view(np.int64)), pa.array(n[part])], ["kind", "key", "n"])
+            yield from _tallied(kind, tally)
 
     return run
 
 
+def _long_counts(code: np.ndarray, frequent: np.ndarray):
+    """Rows (kind, key, n): counts of symbols with the longest context before them, ``kind`` symbols
+    long, whose parts of SHORT + 1 symbols are all ``frequent``. A context with another part is rare."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(1 << 24, bool)
+        often[_slot(frequent)] = True
+        tallies = {size: Tally() for size in range(SHORT + 1, DEPTH + 1)}
+        for batch in slices(batches, "text"):
+            runs, place = _runs(*_symbols(batch["text"], code), DEPTH)
+            part = often[_slot(runs & np.uint64((1 << _BITS * (SHORT + 1)) - 1))]
+            size, all_ = np.full(len(runs), SHORT, np.int8), np.ones(len(runs), bool)
+            for back in range(1, DEPTH - SHORT + 1):
+                all_[back:] &= part[:-back] | (place[back:] < back)
+                size += all_
+            for k, tally in tallies.items():
+                tally.add(*np.unique(runs[size == k] & np.uint64((1 << _BITS * (k + 1)) - 1),
+                                     return_counts=True))
+        for k, tally in tallies.items():
+            yield from _tallied(k, tally)
+
+    return run
+
+
+def _contexts(runs: DataFrame, least: float) -> pa.Table:
+    """Counts (size, context, symbol, n) of the contexts that occur ``least`` times, from ``runs``
+    (sizes, key, n), each of which counts for contexts of all its ``sizes``."""
+    context = F.expr(f"shiftright(key, {_BITS}) & (shiftleft(1L, {_BITS} * size) - 1)")
+    return (runs.select(F.explode("sizes").alias("size"), "key", "n")
+                .groupBy("size", context.alias("context"),
+                         F.col("key").bitwiseAND(_SYMBOLS - 1).alias("symbol"))
+                .agg(F.sum("n").alias("n")).groupBy("size", "context")
+                .agg(F.sum("n").alias("all"), F.collect_list(F.struct("symbol", "n")).alias("next"))
+                .filter(F.col("all") >= least)
+                .select(F.col("size").cast("long"), "context", F.inline("next")).toArrow())
+
+
 class Tree(NamedTuple):
     code: np.ndarray
     move: np.ndarray
@@ -243,15 +299,14 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         common, often = np.array([0], np.uint64), np.array([0])
     order = np.argsort(common)
 
-    runs = counts.filter("kind = 1").withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-    context = F.expr(f"shiftright(key, {_BITS}) & (shiftleft(1L, {_BITS} * size) - 1)")
-    grams = runs.groupBy("size", context.alias("context"), F.col("key").bitwiseAND(_SYMBOLS - 1)
-                         .alias("symbol")).agg(F.sum("n").alias("n"))
-    symbols = counts.filter("kind = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = grams.groupBy("size", "context").agg(F.sum("n").alias("all")).filter(
-        F.col("all") >= max(1.0, LEAST_SHARE * symbols))
-    rows = grams.join(frequent.select("size", "context"), ["size", "context"]).select(
-        F.col("size").cast("long"), "context", "symbol", "n").toArrow()
+    runs = counts.filter("kind = 1")
+    least = max(1.0, LEAST_SHARE * runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    rows = _contexts(runs.withColumn("sizes", F.sequence(F.lit(0), F.lit(SHORT))), least)
+    size, context, symbol, times = (rows[c].to_numpy() for c in ("size", "context", "symbol", "n"))
+    frequent = ((context << _BITS) | symbol)[(size == SHORT) & (times >= least)].astype(np.uint64)
+    longer = texts.mapInArrow(_long_counts(code, frequent), "kind int, key long, n long")
+    rows = pa.concat_tables([rows, _contexts(
+        longer.withColumn("sizes", F.sequence(F.lit(SHORT + 1), "kind")), least)])
     if not rows.num_rows:
         rows = pa.table({c: [0] for c in ("size", "context", "symbol", "n")})
     tree = _grow(rows, code)
