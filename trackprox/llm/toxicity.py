@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackprox.llm.suffix_array import words_at
-from trackprox.llm.text_bytes import LETTER_OR_DIGIT, LOWER, joined, slices, with_columns
+from trackprox.llm.text_bytes import joined, slices, with_columns
 
 #: Words that set a clause's mood, in English, German, French and Spanish.
 ROLES = {
@@ -109,11 +110,12 @@ def _sums(attacks: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = lru_cache(1 << 16)(weight)
         for batch in slices(batches, "text"):
-            data, bounds = joined(batch["text"])
-            inside = np.concatenate([[False], LETTER_OR_DIGIT[data]])
-            word = np.flatnonzero(inside[1:] & ~inside[:-1])
-            # Most texts have no word that begins like an attack.
-            like = np.isin(words_at(LOWER[data])[word] >> np.uint64(32), begins)
+            data, bounds = joined(pc.utf8_lower(batch["text"]))
+            # Most texts have no word that begins like an attack. A word may begin after any byte but
+            # an ASCII letter; the last byte of another letter looks like that of a quotation mark.
+            letter = (data >= ord("a")) & (data <= ord("z"))
+            word = np.flatnonzero((letter | (data >= 0x80)) & ~np.append(False, letter[:-1]))
+            like = np.isin(words_at(data)[word] >> np.uint64(32), begins)
             total = np.zeros(len(batch))
             for k in np.unique(np.searchsorted(bounds, word[like], "right") - 1):
                 for part in _CLAUSE.split(batch["text"][int(k)].as_py().lower()):
