@@ -16,6 +16,7 @@ from trackprox.functions.parse import lenient_double, lenient_id, report_time
 from trackprox.operators import encounters, motion, proximity
 from trackprox.operators.tracks import offset_label
 from trackprox.params import BoundedGrid, PairRules
+from trackprox.plans import pair_table
 
 C = (55.225, 14.245)
 T0 = dt.datetime(2021, 12, 3, 7, 0, 0)
@@ -236,3 +237,18 @@ def test_groups_of_a_long_chain(spark):
     chain = spark.range(1, 1000).selectExpr("id as mmsi_a", "id + 1 as mmsi_b")
     got = encounters.connected_groups(chain).groupBy("group_id", "group_size").count().collect()
     assert [tuple(r) for r in got] == [(1, 1000, 1000)]
+
+
+def test_crowded_day_is_written_by_several_tasks(spark, tmp_path):
+    day, path = dt.date(2021, 12, 1), str(tmp_path / "pairs")
+    # Made-up pairs of one day.
+    pairs = spark.range(0, 40_000, 1, 8).select(
+        *[F.xxhash64("id", F.lit(c)).alias(c) for c in pair_table.TABLE_COLUMNS], F.lit(day).alias("day"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        pair_table.replace_days(pairs, [day], path)
+    finally:
+        spark.conf.unset(size)
+    assert pair_table.read_pair_table(spark, path).count() == 40_000
+    assert len(list((tmp_path / "pairs" / f"day={day}").glob("*.parquet"))) > 1
