@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackprox.llm.collocations import collocations
 from trackprox.llm.decontamination import benchmark_overlap
 from trackprox.llm.language_id import identify
 from trackprox.llm.language_id import learn as learn_languages
@@ -122,3 +123,8 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", gone.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations(table(spark, folder, "documents"), longest=5, least=100, top=2000)
