@@ -62,7 +62,6 @@ def test_equal_counts_of_every_phrase(spark):
 
 def test_words_without_a_short_code(spark, monkeypatch):
     monkeypatch.setattr("trackprox.llm.collocations.CODED", 3)
-    monkeypatch.setattr("trackprox.llm.collocations.BATCH_WINDOWS", 100)
     rows = made_up_rows()
     found = collocations(spark.createDataFrame(rows, SCHEMA), 4, 8, 100)
     assert sorted(map(tuple, found.collect())) == by_counting(rows, 4, 8, 100)

@@ -15,6 +15,7 @@ from trackprox.llm.metric_tree import top_products
 from trackprox.llm.ngram_join import similar_documents
 from trackprox.llm.piece_codec import decode, encode, load_pieces
 from trackprox.llm.secret_ledger import BASE_KINDS, scan
+from trackprox.llm.source_divergence import source_divergence
 from trackprox.llm.suffix_dedup import without_repeats
 from trackprox.llm.suffix_tree_lm import score_texts
 from trackprox.llm.token_records import read_summary, write_records
@@ -128,3 +129,8 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
     return collocations(table(spark, folder, "documents"), longest=5, least=100, top=2000)
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and by which terms."""
+    return source_divergence(table(spark, folder, "documents"), min_docs=30, top_terms=50)
