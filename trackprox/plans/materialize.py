@@ -33,9 +33,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/trackprox-{purpose}/{uuid.uuid4().hex}"
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, *partition_columns: str) -> DataFrame:
     """Materialise ``df`` once as a Parquet table under the session's checkpoint folder and
-    return that table.
+    return that table, with a folder for each value of the ``partition_columns``, if any.
 
     Used for tables read several times in one job (the clean pings feed both sides of the
     self-join, the tracks and the counts): they are computed once, survive the loss of
@@ -44,7 +44,7 @@ def keep(df: DataFrame) -> DataFrame:
     of its own, removed by :func:`discard` or when the program ends.
     """
     path = new_folder(df.sparkSession, "kept")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_columns).parquet(path)
     _made[path] = df.sparkSession
     kept = df.sparkSession.read.schema(df.schema).parquet(path)
     kept._kept_at = path
