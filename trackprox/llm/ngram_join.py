@@ -19,7 +19,7 @@ are dealt to several tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -256,12 +256,30 @@ def _links(threshold: float):
 
 def similar_documents(documents: DataFrame, threshold: float = 0.8,
                       shingle_words: int = 5) -> DataFrame:
+    """All documents with the groups that similarity connects, as :func:`linked_documents` returns
+    them. No link is missed."""
+
+    def keys(classes: DataFrame, firsts: np.ndarray):
+        counts = {r[0]: r[1] for r in classes.filter(F.col("n_shingles") <= 2 * MOST_LIGHT)
+                  .groupBy("n_shingles").count().collect()}
+        heavy = Sizes(threshold).boundary(counts)
+        return _meeting_keys(shingle_words, threshold, heavy, firsts)
+
+    return linked_documents(documents, threshold, shingle_words, keys)
+
+
+def linked_documents(documents: DataFrame, threshold: float, shingle_words: int,
+                     keys: Callable[[DataFrame, np.ndarray], Callable]) -> DataFrame:
     """Link documents (doc_id, text) whose sets of ``shingle_words``-word n-grams have a Jaccard
     similarity of ``threshold`` or more, and find the groups that links connect.
 
+    Only sets that share a key are compared, or are connected by others that do. ``keys`` gets the
+    table of distinct sets and a filter for the ``id_hash`` of the documents that stand for them.
+    It returns a function from batches (doc_id, text, id_hash) to batches (key, doc_id).
+
     Words are runs of other characters than white space, A-Z lower-cased; a text of fewer words is
     one n-gram. Returns one row per doc_id: ``n_shingles``, ``component_id`` (the smallest doc_id
-    reachable by links, or its own) and ``n_links`` (documents it links with). Every link counts,
+    reachable by links, or its own) and ``n_links`` (documents it links with). Every link found counts,
     whatever the size of a group. Texts that are null or have no word link with nothing. Repeated
     rows count once; other columns are ignored; rows without a doc_id are left out.
     """
@@ -273,13 +291,8 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8,
     same = ["n_shingles", "low", "high"]
     classes = keep(each.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
-    counts = {r[0]: r[1] for r in classes.filter(F.col("n_shingles") <= 2 * MOST_LIGHT)
-              .groupBy("n_shingles").count().collect()}
-    heavy = Sizes(threshold).boundary(counts)
-
     firsts = key_filter(classes.select(F.xxhash64("first_id").alias("k")), "k")
-    met = docs.mapInArrow(_meeting_keys(shingle_words, threshold, heavy, firsts),
-                          f"key long, doc_id {kind}")
+    met = docs.mapInArrow(keys(classes, firsts), f"key long, doc_id {kind}")
     # Each set of a list hangs on the first one: as many rows as sets, not as pairs.
     in_list = Window.partitionBy("key").orderBy("doc_id")
     shared = (met.withColumn("hub", F.first("doc_id").over(in_list))
