@@ -57,7 +57,8 @@ def duck():
     def connect(folder: str):
         con = duckdb.connect()
         con.execute("SET TimeZone = 'UTC'")
-        for t in ("ais_positions", "vessel_static", "encounter_reviews", "study_areas"):
+        for t in ("ais_positions", "vessel_static", "encounter_reviews", "review_moments",
+                      "study_areas"):
             path = os.path.join(folder, f"{t}.parquet")
             if os.path.exists(path):
                 con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackprox.functions.geo import great_circle_m
 from trackprox.functions.timefmt import utc_day
 from trackprox.operators.filters import ruled_lines
+from trackprox.operators.quantiles import exact_quantiles
 from trackprox.operators.sequence import (DEFAULT_SLICE_S, number_runs, time_slice,
                                           with_next, with_previous)
 from trackprox.plans.materialize import keep
@@ -165,3 +166,30 @@ def vessel_daily_summary(clean: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n_pings"), F.min("ts").alias("first_ts"),
                      F.max("ts").alias("last_ts"), F.sum("__step").alias("distance_m"),
                      F.max(valid_sog).alias("max_sog")))
+
+
+def vessel_motion_profile(clean: DataFrame, slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+    """How each vessel moves: pings, active days, quantiles of its speeds and their spread, the
+    median step between pings in time order, and the diagonal of the box around its positions.
+
+    Copies of a ping count once. Everything is exact; a vessel that sends a large share of all pings is
+    spread over time slices and ranges of values.
+    """
+    pings = clean.groupBy("report_id").agg(*[F.first(c).alias(c) for c in (
+        "mmsi", "ts", "lat", "lon", "sog")]).withColumn("__slice", time_slice("ts", slice_s))
+    steps = keep(with_previous(pings, ["mmsi"], _ORDER, ["lat", "lon"], "__slice").select(
+        "mmsi", utc_day("ts").alias("day"), "lat", "lon", "sog",
+        great_circle_m("prev_lat", "prev_lon", "lat", "lon").alias("step_m")))
+    days = steps.groupBy("mmsi", "day").agg(
+        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{name}_{c}") for c in ("lat", "lon")
+                                        for name, f in (("min", F.min), ("max", F.max))])
+    whole = days.groupBy("mmsi").agg(
+        F.sum("n").alias("n_pings"), F.count(F.lit(1)).alias("active_days"),
+        great_circle_m(F.min("min_lat"), F.min("min_lon"), F.max("max_lat"), F.max("max_lon"))
+        .alias("range_m"))
+    speeds = exact_quantiles(steps, "mmsi", "sog", {
+        "p10_sog": 10, "p25": 25, "p50_sog": 50, "p75": 75, "p90_sog": 90}, width=0.5)
+    middle = exact_quantiles(steps, "mmsi", "step_m", {"median_step_m": 50}, width=10.0)
+    return whole.join(speeds, "mmsi", "left").join(middle, "mmsi", "left").select(
+        "mmsi", "n_pings", "active_days", "p10_sog", "p50_sog", "p90_sog",
+        (F.col("p75") - F.col("p25")).alias("iqr_sog"), "median_step_m", "range_m")

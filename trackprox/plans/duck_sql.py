@@ -495,6 +495,89 @@ SELECT * FROM (
   FROM vessel_static GROUP BY mmsi)
 WHERE n_types > 1 OR n_lengths > 1 OR n_imos > 1 OR bad_imo"""
 
+# ---- simultaneous positions, moorings, motion and reviewed pairs --------------------------
+
+_CELL = "CAST(floor(lat / 0.01) AS BIGINT) AS y, CAST(floor(lon / 0.01) AS BIGINT) AS x"
+
+SYNCHRONIZED_ENCOUNTERS_SQL = with_ctes(*CLEAN_CHAIN, f"""one AS (
+  SELECT mmsi, CAST(epoch(ts) AS BIGINT) AS s, arg_min(lat, report_id) AS lat,
+         arg_min(lon, report_id) AS lon FROM clean GROUP BY mmsi, ts)""", """step AS (
+  SELECT *, lead(s) OVER w - s AS gap, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2
+  FROM one WINDOW w AS (PARTITION BY mmsi ORDER BY s))""", """at_second AS (
+  SELECT mmsi, s, lat, lon FROM step WHERE gap IS NULL OR gap > 120
+  UNION ALL
+  SELECT mmsi, s + k, lat + (lat2 - lat) * (k / gap), lon + (lon2 - lon) * (k / gap)
+  FROM (SELECT *, unnest(range(gap)) AS k FROM step WHERE gap <= 120))""", f"""close AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.s, a.lat AS lat_a, a.lon AS lon_a, b.lat AS lat_b,
+         b.lon AS lon_b, floor({hav_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} * 1000 + 0.5) AS mm
+  FROM at_second a JOIN at_second b ON a.s = b.s AND a.mmsi < b.mmsi
+   AND b.lat BETWEEN a.lat - 0.005 AND a.lat + 0.005)""") + """
+SELECT mmsi_a, mmsi_b, make_timestamp(arg_min(s, (mm, s)) * 1000000) AS meet_ts,
+       min(mm) / 1000 AS distance_m, count(*) AS close_s, arg_min(lat_a, (mm, s)) AS lat_a,
+       arg_min(lon_a, (mm, s)) AS lon_a, arg_min(lat_b, (mm, s)) AS lat_b,
+       arg_min(lon_b, (mm, s)) AS lon_b
+FROM close WHERE mm BETWEEN 500 AND 500000 GROUP BY mmsi_a, mmsi_b"""
+
+DUPLICATE_TRACKS_SQL = with_ctes(*CLEAN_CHAIN, f"""met AS (
+  SELECT a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, a.ts,
+         min({hav_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')}) < 0.5 AS same
+  FROM clean a JOIN clean b ON a.ts = b.ts AND a.mmsi < b.mmsi GROUP BY ALL)""") + """
+SELECT mmsi_a, mmsi_b, count(*) FILTER (same) AS n_same, count(*) AS n_common,
+       count(*) FILTER (same) / count(*) AS same_share, min(ts) FILTER (same) AS first_ts,
+       max(ts) FILTER (same) AS last_ts
+FROM met GROUP BY mmsi_a, mmsi_b HAVING count(*) FILTER (same) > 0"""
+
+MOORING_AREAS_SQL = "WITH RECURSIVE " + ",\n".join((TYPED, f"""still AS (
+  SELECT mmsi, lat, lon, {_CELL} FROM typed
+  WHERE {VALID} AND {SENTINEL} AND {TRANSMITTER}
+    AND (lower(nav_status) IN ('moored', 'at anchor') OR (sog >= 0 AND sog < 0.5)))""",
+    "used AS (SELECT DISTINCT y, x FROM still)", """reached AS (
+  SELECT y, x, y AS from_y, x AS from_x FROM used
+  UNION
+  SELECT u.y, u.x, r.from_y, r.from_x FROM reached r
+  JOIN used u ON abs(u.y - r.y) <= 1 AND abs(u.x - r.x) <= 1)""", """area AS (
+  SELECT y, x, min((from_y, from_x)) AS a FROM reached GROUP BY y, x)""")) + """
+SELECT a[1] AS lat_cell, a[2] AS lon_cell, count(DISTINCT (y, x)) AS n_cells, count(*) AS n_lines,
+       count(DISTINCT mmsi) AS n_vessels, avg(lat) AS center_lat, avg(lon) AS center_lon
+FROM still JOIN area USING (y, x) GROUP BY a"""
+
+
+def _quantile(value: str, percent: int) -> str:
+    return (f"min({value}) FILTER ({value} IS NOT NULL AND 100 * {value}_no >= {percent} * "
+            f"{value}_all)")
+
+
+VESSEL_MOTION_PROFILE_SQL = with_ctes(*CLEAN_CHAIN, f"""step AS (
+  SELECT *, {hav_sql('lat0', 'lon0', 'lat', 'lon')} AS step_m FROM (
+    SELECT *, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0 FROM (SELECT DISTINCT * FROM clean)
+    WINDOW w AS (PARTITION BY mmsi ORDER BY ts, report_id)))""", """numbered AS (
+  SELECT *, count(sog) OVER (PARTITION BY mmsi) AS sog_all,
+         count(step_m) OVER (PARTITION BY mmsi) AS step_m_all,
+         row_number() OVER (PARTITION BY mmsi ORDER BY sog NULLS LAST) AS sog_no,
+         row_number() OVER (PARTITION BY mmsi ORDER BY step_m NULLS LAST) AS step_m_no
+  FROM step)""") + f"""
+SELECT mmsi, count(*) AS n_pings, count(DISTINCT CAST(ts AS DATE)) AS active_days,
+       {_quantile('sog', 10)} AS p10_sog, {_quantile('sog', 50)} AS p50_sog,
+       {_quantile('sog', 90)} AS p90_sog, {_quantile('sog', 75)} - {_quantile('sog', 25)} AS iqr_sog,
+       {_quantile('step_m', 50)} AS median_step_m,
+       {hav_sql('min(lat)', 'min(lon)', 'max(lat)', 'max(lon)')} AS range_m
+FROM numbered GROUP BY mmsi"""
+
+ENCOUNTER_PAIR_LABELS_SQL = with_ctes(TYPED, ruled_cte(rescue=False), MOTION, CLEAN,
+                                      pairs_cte(min_m=0.0), f"""reviewed AS (
+  SELECT r.review_id, least(mmsi_a, mmsi_b) AS mmsi_lo, greatest(mmsi_a, mmsi_b) AS mmsi_hi,
+         timezone('UTC', arg_max(m.event_ts, (m.noted_at, m.moment_id))) AS moment_ts,
+         lower({strip_sql('verdict')}) AS verdict
+  FROM encounter_reviews r JOIN review_moments m USING (review_id)
+  WHERE m.event_ts IS NOT NULL GROUP BY ALL)""") + """
+SELECT review_id, mmsi_lo, mmsi_hi, moment_ts, verdict, ts_a, ts_b, distance_m
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
+                                   floor(distance_m * 1000 + 0.5), time_diff_s, ts_a, ts_b) AS no
+      FROM reviewed LEFT JOIN pairs ON mmsi_a = mmsi_lo AND mmsi_b = mmsi_hi
+       AND abs(epoch(event_ts) - epoch(moment_ts)) <= 600)
+WHERE no = 1"""
+
+
 # Job name -> reference SQL, for every job whose result SQL can state exactly.
 BY_JOB = {
     "lenient_cast": LENIENT_CAST_SQL,
@@ -548,4 +631,9 @@ BY_JOB = {
     "vessel_name_history": VESSEL_NAME_HISTORY_SQL,
     "positions_with_static": POSITIONS_WITH_STATIC_SQL,
     "static_conflicts": STATIC_CONFLICTS_SQL,
+    "synchronized_encounters": SYNCHRONIZED_ENCOUNTERS_SQL,
+    "duplicate_tracks": DUPLICATE_TRACKS_SQL,
+    "mooring_areas": MOORING_AREAS_SQL,
+    "vessel_motion_profile": VESSEL_MOTION_PROFILE_SQL,
+    "encounter_pair_labels": ENCOUNTER_PAIR_LABELS_SQL,
 }

@@ -21,7 +21,8 @@ from trackprox.functions.names import display_name as display_name_col
 from trackprox.functions.timefmt import micros_between, utc_day
 from trackprox.operators import encounters as enc
 from trackprox.operators import filters as fl
-from trackprox.operators import motion, proximity, quality, sketches, static, tracks
+from trackprox.operators import (moorings, motion, proximity, quality, reviews, simultaneous,
+                                 sketches, static, tracks)
 from trackprox.operators.typed import lenient_cast as lenient_cast_op
 from trackprox.operators.typed import typed_lines
 from trackprox.params import DEFAULT_AREA, BoundedGrid, PairRules
@@ -576,3 +577,39 @@ def coordinate_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the closest-encounter report file, in order (line_no, value)."""
     return rp.report_lines(rp.report_fields(cl.closest_encounter(clean(spark, data_dir))))
+
+
+# ---- positions at the same moment, moorings, motion and reviewed pairs -------------------
+
+_MAX_LAT = proximity.max_abs_latitude(DEFAULT_AREA.center_lat, DEFAULT_AREA.radius_m)
+
+
+def synchronized_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each two vessels came at the same second, by tracks drawn between their pings."""
+    return simultaneous.synchronized_encounters(clean(spark, data_dir), max_abs_lat=_MAX_LAT)
+
+
+def duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vessel ids that send the same positions at the same time."""
+    return simultaneous.duplicate_tracks(clean(spark, data_dir), max_abs_lat=_MAX_LAT)
+
+
+def mooring_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbours and anchorages, where vessels lie still."""
+    return moorings.mooring_areas(typed(spark, data_dir))
+
+
+def vessel_motion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vessel moves: speeds, their spread, active days, step length and range."""
+    return motion.vessel_motion_profile(clean(spark, data_dir))
+
+
+def encounter_pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manual verdict with the recorded pair it judged. Duplicated positions and rescue units
+    are kept, as they are judged too; only reviewed vessels are searched."""
+    s = cl.SearchSettings(rules=ALL_VESSELS.rules, pairs=PairRules(min_m=0.0))
+    reviewed = reviews.reviewed_moments(
+        spark.read.parquet(_table(data_dir, "encounter_reviews")),
+        spark.read.parquet(_table(data_dir, "review_moments")))
+    pings = clean(spark, data_dir, s).join(reviews.reviewed_vessels(reviewed), "mmsi", "left_semi")
+    return reviews.judged_pairs(reviewed, cl.exact_pairs(pings, s))
