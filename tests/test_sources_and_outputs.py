@@ -62,41 +62,43 @@ def test_collision_raises(spark):
         normalize_columns(spark.createDataFrame([("1", "2")], "`SOG ` string, `_sog` string"))
 
 
+RAW_PINGS = ("report_id long, ts_raw string, mobile_type string, mmsi string, lat string, lon string, "
+             "nav_status string, sog string, cog string, name string")
+
+
+def _report(folder):
+    paths = glob.glob(os.path.join(folder, "report", "part-*"))
+    return "".join(open(p, encoding="utf-8").read() for p in paths).splitlines()
+
+
 def test_report_and_tracks_written(spark):
-    folder = tempfile.mkdtemp(prefix="raw-")
-    t = dt.datetime(2021, 12, 5, 8, 10, 14)
-    rows = [  # made up for the test: two vessels passing within a metre
-        ("1", "05/12/2021 08:10:14", "Class A", "219000111", "55.300000", "14.300000", "Under way", "1.6", None),
-        ("2", "05/12/2021 08:09:21", "Class A", "232000222", "55.300006", "14.300000", "Under way", "0.7", "MV INVENTED"),
-    ]
-    raw = spark.createDataFrame(rows, "report_id string, ts_raw string, mobile_type string, "
-                                      "mmsi string, lat string, lon string, nav_status string, "
-                                      "sog string, name string")
-    raw = raw.withColumn("report_id", raw["report_id"].cast("long"))
+    # Made up for the test: a tug overtakes a barge, whose later report is out of its reach.
+    raw = spark.createDataFrame([
+        (11, "2021-12-20 18:30:00", "Class B", "100200300", "55.4", "14.0", None, "8.5", "90", "Tug One"),
+        (12, "2021-12-20 18:31:40", "Class B", "100200300", "55.4", "14.01", None, "8.8", "90", "Tug One"),
+        (21, "2021-12-20 18:30:20", "Class A", "100200400", "55.401", "14.0", None, "3.1", "88", "Barge Two"),
+        (22, "2021-12-20 18:36:20", "Class A", "100200400", "55.401", "14.008", None, "3.3", "88", " "),
+    ], RAW_PINGS)
     out = tempfile.mkdtemp(prefix="out-")
-    enc = cl.run_closest_encounter(raw, output_dir=out).collect()
-    assert len(enc) == 1 and enc[0].name_a == "MMSI 219000111" and enc[0].time_diff_s == 53
-    assert enc[0].event_ts == dt.datetime(2021, 12, 5, 8, 9, 47)
-    text = "".join(open(p, encoding="utf-8").read()
-                   for p in glob.glob(os.path.join(out, "report", "part-*")))
-    lines = text.splitlines()
-    assert lines[1] == "=" * 55 and lines[-1] == "=" * 55
-    assert "Vessel A Name        : MMSI 219000111" in lines
-    assert "Collision latitude   : 55.300003" in lines
-    assert "Closest approach     : 0.67 m" in lines
-    assert "SOG B                : 0.7 kn" in lines
-    tracks = spark.read.parquet(os.path.join(out, "tracks")).collect()
-    assert {r.side for r in tracks} == {"A", "B"}
-    assert min(r.ts for r in tracks) <= t
+    found, = cl.run_closest_encounter(raw, output_dir=out).collect()
+    assert (found.name_a, found.name_b, found.time_diff_s) == ("Tug One", "Barge Two", 20)
+    assert found.event_ts == dt.datetime(2021, 12, 20, 18, 30, 10)
+    # A thousandth of a degree of latitude.
+    assert found.distance_m == pytest.approx(111.195, abs=0.001)
+    lines = _report(out)
+    assert "Vessel B Name        : Barge Two" in lines and "SOG A                : 8.5 kn" in lines
+    assert "Closest approach     : 111.19 m" in lines and "Collision latitude   : 55.400500" in lines
+    tracks = spark.read.parquet(os.path.join(out, "tracks")).orderBy("side", "seq").collect()
+    assert [(r.side, r.report_id) for r in tracks] == [("A", 11), ("A", 12), ("B", 21), ("B", 22)]
 
 
 def test_empty_search_writes_diagnostic(spark):
-    raw = spark.createDataFrame([(1, "13/12/2020 07:22:14", "219000010", "55.2", "14.2")],
-                                "report_id long, ts_raw string, mmsi string, lat string, lon string")
+    # Made up for the test: a single report, years after the period.
+    raw = spark.createDataFrame([(5, "2024-02-29 00:00:01", "Class A", "100200500", "55", "14.5", None,
+                                  "6", "0", None)], RAW_PINGS)
     out = tempfile.mkdtemp(prefix="out-")
     assert cl.run_closest_encounter(raw, output_dir=out).count() == 0
-    text = "".join(open(p, encoding="utf-8").read()
-                   for p in glob.glob(os.path.join(out, "report", "part-*")))
+    text = " ".join(_report(out))
     assert "empty_stage" in text and "after time filter" in text
 
 
