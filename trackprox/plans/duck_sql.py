@@ -495,6 +495,9 @@ SELECT * FROM (
   FROM vessel_static GROUP BY mmsi)
 WHERE n_types > 1 OR n_lengths > 1 OR n_imos > 1 OR bad_imo"""
 
+CLEAN_TABLE_REFRESH_SQL = (with_ctes(*CLEAN_CHAIN)
+                           + "SELECT CAST(ts AS DATE) AS day, * FROM clean")
+
 # ---- simultaneous positions, moorings, motion and reviewed pairs --------------------------
 
 _CELL = "CAST(floor(lat / 0.01) AS BIGINT) AS y, CAST(floor(lon / 0.01) AS BIGINT) AS x"
@@ -631,6 +634,7 @@ BY_JOB = {
     "vessel_name_history": VESSEL_NAME_HISTORY_SQL,
     "positions_with_static": POSITIONS_WITH_STATIC_SQL,
     "static_conflicts": STATIC_CONFLICTS_SQL,
+    "clean_table_refresh": CLEAN_TABLE_REFRESH_SQL,
     "synchronized_encounters": SYNCHRONIZED_ENCOUNTERS_SQL,
     "duplicate_tracks": DUPLICATE_TRACKS_SQL,
     "mooring_areas": MOORING_AREAS_SQL,

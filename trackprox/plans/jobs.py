@@ -13,6 +13,8 @@ of the run under the checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from trackprox.operators.typed import typed_lines
 from trackprox.params import DEFAULT_AREA, BoundedGrid, PairRules
 from trackprox.plans import closest as cl
 from trackprox.plans import report as rp
-from trackprox.plans.materialize import new_folder
+from trackprox.plans import pair_table
+from trackprox.plans.clean_store import CleanStore, arrival_day
+from trackprox.plans.materialize import keep, new_folder
 from trackprox.sources.positions import read_positions
 
 DEFAULT = cl.SearchSettings()
@@ -460,32 +464,35 @@ def static_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- incremental pair table --------------------------------------------------------------
 
-def encounter_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of exact pairs up to date one arrival day at a time.
-
-    Each line's arrival day is the date in its daily file's name (else the UTC day it was
-    received). Runs go in date order; the run for day D sees every line that arrived by D and
-    recomputes only the report days its new lines can change, replacing those days in the
-    table. The table is written under ``trackprox.output.dir`` when set, else in a new folder
-    under the session's checkpoint folder.
-    """
-    import uuid
-
-    from trackprox.plans import pair_table
-    from trackprox.plans.materialize import checkpoint_dir_of, keep
-    name_day = F.to_date(F.regexp_extract("src_file", r"(\d{8})", 1), "yyyyMMdd")
-    t = typed(spark, data_dir).withColumn(
-        "arrival", F.coalesce(name_day, utc_day("received_at")))
-    ruled_all = keep(fl.ruled_lines(t).select(*motion.CLEAN_COLUMNS, "arrival"))
+def _arrivals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
+    """The raw lines by ``arrival``, the day in the name of their file, and those days in order. Lines
+    of a file without a day came with the first ones."""
+    raw = positions(spark, data_dir).withColumn("arrival", arrival_day())
     # One row per arrival day: a short list of dates that drives the runs.
-    arrivals = [r["arrival"] for r in
-                ruled_all.select("arrival").distinct().orderBy("arrival").collect()]
-    base = spark.conf.get("trackprox.output.dir", None) or checkpoint_dir_of(ruled_all)
-    table = f"{base.rstrip('/')}/encounter-table-{uuid.uuid4().hex}"
-    for day in arrivals:
-        seen = ruled_all.filter(F.col("arrival") <= F.lit(day))
-        new = ruled_all.filter(F.col("arrival") == F.lit(day))
-        pair_table.merge_new_lines(seen, new, table, DEFAULT)
+    days = [r.arrival for r in raw.filter("arrival is not null").select("arrival").distinct()
+            .orderBy("arrival").collect()] or [date(1970, 1, 1)]
+    dated = raw.withColumn("arrival", F.coalesce("arrival", F.lit(days[0])))
+    return keep(dated, "arrival"), days
+
+
+def clean_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of clean pings by report day up to date, one arrival day at a time."""
+    lines, days = _arrivals(spark, data_dir)
+    store = CleanStore(spark, new_folder(spark, "clean-pings"), DEFAULT)
+    for day in days:
+        store.refresh(typed_lines(lines.filter(F.col("arrival") == F.lit(day))), day)
+    return store.pings().select("day", *motion.CLEAN_COLUMNS)
+
+
+def encounter_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of exact pairs up to date one arrival day at a time, from the stored clean pings
+    of the days that new lines can change."""
+    lines, days = _arrivals(spark, data_dir)
+    store = CleanStore(spark, new_folder(spark, "clean-pings"), DEFAULT)
+    table = new_folder(spark, "encounter-table")
+    for day in days:
+        pair_table.merge_arrival(store, typed_lines(lines.filter(F.col("arrival") == F.lit(day))), day,
+                                 table)
     return pair_table.read_pair_table(spark, table).select(*pair_table.MERGED_COLUMNS)
 
 
