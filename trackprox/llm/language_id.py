@@ -76,7 +76,7 @@ def _automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 def learn(labelled: DataFrame) -> Model:
     """Fit on a sample of ``labelled`` (text, lang), chosen by the hash of the text; null labels
-    and texts without letters are skipped. Fails if no language is left."""
+    and texts without letters are skipped. If no language is left, the model knows none."""
     texts = labelled.filter("lang is not null and text rlike '\\\\p{L}'").select(
         "lang", "text", F.xxhash64("text").alias("h"))
     chosen = texts.groupBy("lang", F.pmod("h", F.lit(SAMPLE_TEXTS))).agg(F.min("h").alias("h"))
@@ -89,7 +89,7 @@ def learn(labelled: DataFrame) -> Model:
     for r in rows:
         sample[r["lang"]].append(_letters(f"{r['part']} ".encode()))
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], *[np.zeros(0, np.int64)] * 5)
     sample = {k: np.concatenate(v) for k, v in sample.items()}
     known = np.unique(np.concatenate(list(sample.values())))
     symbol = np.full(256, len(known), np.uint8)
@@ -164,11 +164,15 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     """``documents`` with the language of each whole ``text``; all other columns stay, but for
     former ones of the new names.
 
-    ``lang_pred`` is a learned language, or ``und`` if the text is null or has no letter (score 0);
+    ``lang_pred`` is a learned language, or ``und`` if the text is null or has no letter, or if none
+    was learned (score 0);
     ``score`` is the share of the likelihood that the language has among all; ``phrase_length`` is
     the mean length of phrases, low where a text is like no language. Ties go to the first
     language by name.
     """
     documents = documents.drop("lang_pred", "score", "phrase_length")
+    if not model.languages:
+        return documents.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0),
+                                      "phrase_length": F.lit(0.0)})
     return documents.mapInArrow(_predict(model), with_columns(
         documents, "lang_pred string, score double, phrase_length double"))

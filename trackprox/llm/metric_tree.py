@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +75,10 @@ def _search(k: int):
         if len(vectors) and len(queries):
             order = np.argsort(vectors["vec_id"].to_numpy())
             ids = vectors["vec_id"].to_numpy()[order]
+            sizes = set(pc.list_value_length(vectors["v"]).to_pylist()
+                        + pc.list_value_length(queries["v"]).to_pylist())
+            if len(sizes) > 1:
+                raise ValueError(f"vectors of different lengths: {sorted(sizes)}")
             matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(
                 len(t), -1).astype(np.float64)
             points, asked = matrix(vectors)[order], matrix(queries)
@@ -110,10 +115,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     ``queries`` (query_id, v), leaving out the row with the query's own id.
 
     ``v`` is an array of whole numbers, all of one length, whose products stay below 2**53. Returns
-    (query_id, rank from 1, vec_id, score), ties to the smaller vec_id. Null vectors take no part.
+    (query_id, rank from 1, vec_id, score), ties to the smaller vec_id. Null and empty vectors take
+    no part.
     """
-    vectors = vectors.filter("vec_id is not null and v is not null").select("vec_id", "v").distinct()
-    queries = queries.filter("query_id is not null and v is not null").select(
+    vectors = vectors.filter("vec_id is not null and size(v) > 0").select("vec_id", "v").distinct()
+    queries = queries.filter("query_id is not null and size(v) > 0").select(
         "query_id", "v").distinct()
     shards = max(1, -(-vectors.count() // SHARD))
     blocks = max(1, -(-queries.count() // BLOCK))

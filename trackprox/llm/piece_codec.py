@@ -24,9 +24,9 @@ from trackprox.llm.text_bytes import slices, with_columns
 #: A word with the spaces before it; no piece goes beyond one.
 _WORD = re.compile(" +[^ ]*")
 #: Text encoded at once, new words in one suffix array, and words a task remembers.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 21
 LEARNED = 1 << 15
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 _NEVER = 1 << 40
 
 
@@ -148,8 +148,9 @@ class Encoder:
         # The words met first stay: they are the common ones.
         for word in new[:max(0, len(self.known) - REMEMBERED)]:
             del self.known[word]
-        if len(self.beside) > REMEMBERED * 4:
+        if len(self.beside) > REMEMBERED:
             self.beside.clear()
+            self.sides.clear()
         return out
 
 
@@ -158,6 +159,8 @@ _encoders: dict[int, Encoder] = {}
 
 def _encode(pieces: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What earlier jobs of this worker process no longer need goes back to the system.
+        pa.default_memory_pool().release_unused()
         # One encoder for all tasks of a worker process.
         key = hash((len(pieces.text), pieces.text[-1], tuple(pieces.late[:1000])))
         if key not in _encoders:

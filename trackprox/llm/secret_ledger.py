@@ -90,7 +90,7 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame,
 
 def findings(documents: DataFrame, ledger: DataFrame,
              rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``documents`` (doc_id, text) with ``findings``, an array of {start, rank, end,
+    """The rows of ``documents`` (doc_id, text) with ``findings`` (replaced, if there is one), an array of {start, rank, end,
     kind} in order of place: what the ledger knows of their texts under the given rules."""
     current = F.create_map(*[x for k, r in enumerate(rules) for x in (
         F.lit(f"{r.kind}:{r.version}"), F.lit(k))])
@@ -100,7 +100,7 @@ def findings(documents: DataFrame, ledger: DataFrame,
     # Written first: few texts have findings, so Spark need not shuffle all documents.
     by_blob = keep(spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
         "s.start", "rank", "s.end", "kind"))).alias("findings")))
-    return (documents.withColumn("__blob", blob_id())
+    return (documents.drop("findings").withColumn("__blob", blob_id())
             .join(by_blob.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
             .withColumn("findings", F.coalesce("findings", F.array().cast(
                 "array<struct<start:long,rank:int,end:long,kind:string>>"))))

@@ -58,7 +58,7 @@ def learn_attacks(labelled: DataFrame) -> dict[str, float]:
         F.col("toxic").cast("int").alias("toxic"), F.lower("text").alias("text")).distinct()
     n, bad = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < bad < n:
-        raise ValueError("learning needs labelled texts that are toxic and some that are not")
+        return {}
     words = (texts.select("toxic", F.explode(F.array_distinct(F.split("text", r"[^\p{L}']+")))
                           .alias("word")).filter(F.length("word") >= SHORTEST)
                   .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")))
@@ -128,6 +128,8 @@ def _sums(attacks: dict[str, float]):
 
 def _with_sums(df: DataFrame, attacks: dict[str, float]) -> DataFrame:
     df = df.drop("attack")
+    if not attacks:
+        return df.withColumn("attack", F.lit(0.0))
     return df.mapInArrow(_sums(attacks), with_columns(df, "attack double"))
 
 
@@ -136,8 +138,8 @@ def _step():
 
 
 def learn(labelled: DataFrame) -> Grammar:
-    """Fit on ``labelled`` (text, toxic 0 or 1); rows with a null are skipped. Fails unless both
-    labels occur."""
+    """Fit on ``labelled`` (text, toxic 0 or 1); rows with a null are skipped. Unless both
+    labels occur, there is no attack to learn and all texts get one score."""
     labelled = labelled.select("text", "toxic").filter("text is not null and toxic is not null")
     attacks = learn_attacks(labelled)
     counts = np.zeros((_STEPS + 1, 2))
