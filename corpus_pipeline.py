@@ -6,6 +6,8 @@ Stages take (spark, docs, folder) and return a table; all but the last return th
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(keep(dropped.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _aside(docs: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with columns of these names renamed, and a function that brings back those of ``docs``
+    after a stage has used the names for its own."""
+    own = {c: f"__own_{c}" for c in names if c in docs.columns}
+    back = {new: c for c, new in own.items()}
+    return docs.withColumnsRenamed(own), lambda found: found.drop(*names).withColumnsRenamed(
+        back).select(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
-    found = identify(docs, learn(docs))
-    return found.filter("lang_pred <> 'und'").select(*docs.columns)
+    kept, restored = _aside(docs, "lang_pred", "score", "phrase_length")
+    return restored(identify(kept, learn(docs)).filter("lang_pred <> 'und'"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +56,10 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def secrets_redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with its secrets replaced."""
-    text = redacted()
-    return (scan(docs, new_folder(spark, "ledger")).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    kept, restored = _aside(docs, "findings")
+    found = scan(kept, new_folder(spark, "ledger")).withColumn("text", redacted())
+    return restored(found.withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
