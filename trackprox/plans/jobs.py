@@ -582,8 +582,10 @@ def coordinate_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the closest-encounter report file, in order (line_no, value)."""
-    return rp.report_lines(rp.report_fields(cl.closest_encounter(clean(spark, data_dir))))
+    """Write the report of the closest encounter, with its tracks and funnel, and return the lines of
+    the report in order (line_no, value)."""
+    found = cl.run_closest_encounter(positions(spark, data_dir), DEFAULT, output_folder(spark))
+    return rp.report_lines(rp.report_fields(found))
 
 
 # ---- positions at the same moment, moorings, motion and reviewed pairs -------------------
