@@ -91,7 +91,8 @@ class Codes:
 
 
 def _summed(columns: list[np.ndarray]) -> pa.RecordBatch:
-    """Equal windows as one row with their number."""
+    """Equal windows as one row, with the sum of the last column."""
+    *columns, n = columns
     total = np.zeros(len(columns[0]), np.uint64)
     for c in columns:
         total = mix(total + c.view(np.uint64))
@@ -102,16 +103,28 @@ def _summed(columns: list[np.ndarray]) -> pa.RecordBatch:
     for c in columns:
         new[1:] |= c[1:] != c[:-1]
     first = np.flatnonzero(new)
-    n = np.diff(np.append(first, len(order)))
+    n = np.add.reduceat(n[order], first) if len(first) else n
     return pa.RecordBatch.from_arrays([pa.array(c[first]) for c in columns] + [pa.array(n)],
                                       [f"w{j + 1}" for j in range(len(columns))] + ["n"])
 
 
+def _in_lots(found: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sums windows and their numbers, the last column, before they are passed on."""
+    lots, size = [], 0
+    for columns in found:
+        lots.append(columns)
+        size += len(columns[0])
+        if size > BATCH_WINDOWS:
+            yield _summed([np.concatenate(c) for c in zip(*lots)])
+            lots, size = [], 0
+    if size:
+        yield _summed([np.concatenate(c) for c in zip(*lots)])
+
+
 def _windows(longest: int, codes: Codes):
     """Rows (w1, ..., n): how often each padded window occurs."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lots, size = [], 0
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in slices(batches, "text"):
             key, *_, follows = _words(batch)
             lead = [codes.of(key)]
@@ -121,31 +134,24 @@ def _windows(longest: int, codes: Codes):
                 following[:-1] = lead[-1][1:]
                 lead.append(following * (follows & (lead[0] != 0)))
             opened = lead[0] != 0
-            lots.append([c[opened] for c in lead])
-            size += int(opened.sum())
-            if size > BATCH_WINDOWS:
-                yield _summed([np.concatenate(c) for c in zip(*lots)])
-                lots, size = [], 0
-        if size:
-            yield _summed([np.concatenate(c) for c in zip(*lots)])
+            yield [*(c[opened] for c in lead), np.ones(int(opened.sum()), np.int64)]
 
-    return run
+    return lambda batches: _in_lots(found(batches))
 
 
 def _cut_at_rare_pairs(longest: int, pairs: np.ndarray):
     """Windows that end before the first pair of words that ``pairs`` does not let through."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
             columns = [batch[f"w{j + 1}"].to_numpy() for j in range(longest)]
             goes_on = np.ones(len(batch), bool)
             for j in range(1, longest):
                 goes_on = goes_on & may_contain(pairs, _pair(columns[j - 1], columns[j]))
                 columns[j] = columns[j] * goes_on
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch["n"]],
-                                             batch.schema.names)
+            yield [*columns, batch["n"].to_numpy()]
 
-    return run
+    return lambda batches: _in_lots(found(batches))
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
