@@ -96,7 +96,9 @@ def _summed(columns: list[np.ndarray]) -> pa.RecordBatch:
     total = np.zeros(len(columns[0]), np.uint64)
     for c in columns:
         total = mix(total + c.view(np.uint64))
-    order = np.argsort(total)
+    # Windows with the same first words stay together, which makes the shuffled data compress better.
+    lead = [(c & 0xFFFFF).astype(np.uint64) for c in columns[:2]]
+    order = np.argsort(lead[0] << np.uint64(44) | lead[1] << np.uint64(24) | total >> np.uint64(40))
     columns = [c[order] for c in columns]
     new = np.zeros(len(order), bool)
     new[:1] = True
