@@ -33,6 +33,7 @@ from trackprox.plans import report as rp
 from trackprox.plans import pair_table
 from trackprox.plans.clean_store import CleanStore, arrival_day
 from trackprox.plans.materialize import keep, new_folder
+from trackprox.plans.vessel_register import VesselRegister
 from trackprox.sources.positions import read_positions
 
 DEFAULT = cl.SearchSettings()
@@ -442,13 +443,17 @@ def vessel_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def static_latest_per_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest static report of each vessel."""
-    return static.latest_per_vessel(vessel_static(spark, data_dir))
+    """The table of each vessel's latest static report, after all reports were merged into it."""
+    register = VesselRegister(spark, new_folder(spark, "vessel-register"))
+    register.merge_latest(vessel_static(spark, data_dir))
+    return register.latest()
 
 
 def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's names with validity intervals."""
-    return static.name_history(vessel_static(spark, data_dir))
+    """The table of each vessel's names and when they were valid, after all reports were merged."""
+    register = VesselRegister(spark, new_folder(spark, "vessel-register"))
+    register.merge_names(vessel_static(spark, data_dir))
+    return register.names()
 
 
 def positions_with_static(spark: SparkSession, data_dir: str) -> DataFrame:
