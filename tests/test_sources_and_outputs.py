@@ -160,3 +160,20 @@ def test_coordinate_filter_measures_no_distance(spark):
     kept = proximity.coordinate_prefilter(df, BoundedGrid()).select("mmsi_a", "mmsi_b").collect()
     # Vessels 1 and 2 are at the same place, which the distance test would drop.
     assert sorted(map(tuple, kept)) == [(1, 2), (1, 3), (2, 3)]
+
+
+def test_raw_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    # Made up for the test.
+    path = str(tmp_path / "raw")
+    spark.createDataFrame([(1, "2021-12-20 18:30:00", "Class B", "100200300", "55.4", "14.0", None, "8.5",
+                            "90", None)], RAW_PINGS).write.parquet(path)
+    scans, keep = [], cl.keep
+
+    def counted(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans.append(sum("FileScan" in line and "ts_raw" in line for line in plan.splitlines()))
+        return keep(df)
+
+    monkeypatch.setattr(cl, "keep", counted)
+    assert cl.clean_table(spark.read.parquet(path)).count() == 1
+    assert scans == [1, 0]

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackprox.functions.names import display_name
-from trackprox.operators.filters import in_period, in_radius
-from trackprox.operators.motion import clean_positions
+from trackprox.operators.filters import in_period, in_radius, ruled_lines
+from trackprox.operators.motion import CLEAN_COLUMNS, clean_positions, gps_jump_filter
 from trackprox.operators.proximity import (DEFAULT_HOT_CELL_ROWS, closest, max_abs_latitude,
                                            proximity_join, with_midpoint)
 from trackprox.operators.typed import typed_lines
 from trackprox.params import (DEFAULT_AREA, DEFAULT_PAIRS, DEFAULT_RULES, BoundedGrid,
                               CleaningRules, PairRules, StudyArea)
-from trackprox.plans.materialize import keep
+from trackprox.plans.materialize import discard, keep
 from trackprox.sources.positions import position_columns
 
 # Columns of an encounter row.
@@ -44,9 +44,16 @@ class SearchSettings:
 
 def clean_table(raw: DataFrame, settings: SearchSettings = SearchSettings(),
                 persist: bool = True) -> DataFrame:
-    """Clean pings of a raw position table, kept once when ``persist``."""
-    clean = clean_positions(typed_lines(position_columns(raw)), settings.area, settings.rules)
-    return keep(clean) if persist else clean
+    """Clean pings of a raw position table, kept once when ``persist``. Then the lines that pass the
+    row rules are written first, so the jump rule, which reads them twice, does not parse the raw text
+    again."""
+    typed = typed_lines(position_columns(raw))
+    if not persist:
+        return clean_positions(typed, settings.area, settings.rules)
+    ruled = keep(ruled_lines(typed, settings.area, settings.rules).select(*CLEAN_COLUMNS))
+    clean = keep(gps_jump_filter(ruled, settings.rules))
+    discard(ruled)
+    return clean
 
 
 def exact_pairs(clean: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
