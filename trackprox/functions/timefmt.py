@@ -25,13 +25,6 @@ def utc_literal(text: str) -> Column:
     return F.to_timestamp(F.lit(text + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
 
 
-def seconds_between(later, earlier) -> Column:
-    """Whole seconds from ``earlier`` to ``later``."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.unix_seconds(a) - F.unix_seconds(b)
-
-
 def micros_between(later, earlier) -> Column:
     """Seconds from ``earlier`` to ``later`` as a double, microseconds kept as fraction."""
     a = F.col(later) if isinstance(later, str) else later

@@ -19,7 +19,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackprox.functions.geo import cell_index, exact_cell_sizes, great_circle_m
 from trackprox.params import DEFAULT_PAIRS, EARTH_RADIUS_M, BoundedGrid, PairRules
@@ -229,16 +228,3 @@ def with_midpoint(pairs: DataFrame) -> DataFrame:
 def max_abs_latitude(center_lat: float, radius_m: float) -> float:
     """Largest absolute latitude of any point of a circle (for sizing the exact grid)."""
     return abs(center_lat) + math.degrees(radius_m / EARTH_RADIUS_M) + 1e-6
-
-
-PAIR_SCHEMA = T.StructType([
-    T.StructField("mmsi_a", T.LongType()), T.StructField("mmsi_b", T.LongType()),
-    T.StructField("ts_a", T.TimestampType()), T.StructField("ts_b", T.TimestampType()),
-    T.StructField("report_id_a", T.LongType()), T.StructField("report_id_b", T.LongType()),
-    T.StructField("name_a", T.StringType()), T.StructField("name_b", T.StringType()),
-    T.StructField("lat_a", T.DoubleType()), T.StructField("lon_a", T.DoubleType()),
-    T.StructField("lat_b", T.DoubleType()), T.StructField("lon_b", T.DoubleType()),
-    T.StructField("sog_a", T.DoubleType()), T.StructField("sog_b", T.DoubleType()),
-    T.StructField("time_diff_s", T.LongType()), T.StructField("event_ts", T.TimestampType()),
-    T.StructField("distance_m", T.DoubleType()),
-])
