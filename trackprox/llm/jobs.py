@@ -19,6 +19,7 @@ from trackprox.llm.source_divergence import source_divergence
 from trackprox.llm.suffix_dedup import without_repeats
 from trackprox.llm.suffix_tree_lm import score_texts
 from trackprox.llm.token_records import read_summary, write_records
+from trackprox.llm.toxicity import labelled_texts
 from trackprox.llm.toxicity import learn as learn_toxicity
 from trackprox.llm.toxicity import score as score_toxicity
 from trackprox.plans.materialize import new_folder
@@ -93,10 +94,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is; one in three is held out from learning."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic").filter(_remainder(3) != 1)
-    grammar = learn_toxicity(docs.join(labels, "doc_id"))
+    grammar = learn_toxicity(labelled_texts(docs, labels))
     return score_toxicity(docs, grammar).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"), "attack")
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "matched")
 
 
 def exact_top_products(spark: SparkSession, folder: str) -> DataFrame:
