@@ -12,7 +12,7 @@ import pytest
 from trackprox.operators import proximity, quality
 from trackprox.params import BoundedGrid
 from trackprox.plans import closest as cl
-from trackprox.sources import positions
+from trackprox.sources import csv_feed, positions
 from trackprox.sources.positions import (ColumnCollisionError, MissingColumnsError, conform,
                                          normalize_columns, normalize_header, read_csv_feed)
 
@@ -125,6 +125,20 @@ def test_quoted_fields_keep_their_text(spark):
     assert sorted(r.name for r in rows) == ['MV "X"', 'say "hi", ok']
 
 
+def test_ingest_keeps_line_breaks_in_quoted_fields(spark):
+    # Made-up lines; the second file starts with a byte-order mark.
+    folder, out = (tempfile.mkdtemp(prefix="feed-") for _ in range(2))
+    for k in (1, 2):
+        _write(folder, f"day{k}.csv", f'{HEADER}\n{k},13/12/2021 07:00:00,Class A,21900001{k},55.2,14.2,'
+               f'Moored,1.5,"TWO\nLINES"\n{k + 2},,,,,,,,LAST\n', bom=k == 2)
+    want = [(1, "TWO\nLINES"), (2, "TWO\nLINES"), (3, "LAST"), (4, "LAST")]
+    names = lambda df: sorted(map(tuple, df.select("report_id", "name").collect()))
+    assert names(csv_feed.ingest_daily_files(spark, folder, f"{out}/whole")) == want
+    for _ in range(2):
+        csv_feed.start_restartable_ingest(spark, folder, f"{out}/table", f"{out}/done").awaitTermination()
+    assert names(csv_feed.read_ingested(spark, f"{out}/table")) == want
+
+
 def test_scan_follows_each_header(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
     # made up for the test: exchanged columns, a line break in a name and a short line

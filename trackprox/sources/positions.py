@@ -154,7 +154,7 @@ def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -
     """Read every CSV file under ``path`` as raw text lines with normalised, conformed headers.
 
     All values are read as strings (no inference), malformed lines are kept, and an empty field
-    reads as NULL. Each file's header is checked against the first one, so a file whose columns
+    reads as NULL. Quoted fields may hold line breaks, so one task reads a file. Each file's header is checked against the first one, so a file whose columns
     are in another order fails instead of silently swapping values. ``src_file`` is the name of
     the file a line came from.
     """
@@ -162,6 +162,7 @@ def read_csv_feed(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -
            .option("header", True)
            .option("inferSchema", False)
            .option("escape", '"')
+           .option("multiLine", True)
            .option("mode", "PERMISSIVE")
            .option("encoding", "UTF-8")
            .option("enforceSchema", False)
