@@ -227,14 +227,15 @@ def learn(labelled: DataFrame) -> Grammar:
     bad, n = (np.array([r[c] for r in rows], float) for c in ("bad", "all"))
     # Newton's steps to the likeliest weights, with the set values as normal priors.
     start = np.array([-3.0, *PARTS.values()])
+    trust = np.diag([0.1] + [TRUST] * len(PARTS))
     # One label alone tells how common it is, but not by what texts differ.
-    trust = np.diag([0.1] + [TRUST if 0 < bad.sum() < n.sum() else 1e9] * len(PARTS))
+    told = len(start) if 0 < bad.sum() < n.sum() else 1
     w = start.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (bad - n * p) - trust @ (w - start)
-        step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + trust, slope)
-        w += np.clip(step, -1, 1)
+        bend = (x.T * (n * p * (1 - p))) @ x + trust
+        w[:told] += np.clip(np.linalg.solve(bend[:told, :told], slope[:told]), -1, 1)
     return Grammar(begins, float(w[0]), tuple(map(float, w[1:])))
 
 
