@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trackprox.functions.timefmt import utc_day
 from trackprox.operators.components import connected_components
-from trackprox.operators.proximity import CLOSEST_ORDER, PAIR_COLUMNS
+from trackprox.operators.proximity import CLOSEST_ORDER, PAIR_COLUMNS, PAIR_KEY
 from trackprox.operators.sequence import number_runs, with_previous
 
 _VESSELS = ("mmsi_a", "mmsi_b")
@@ -135,3 +135,21 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(
         F.col("node").alias("mmsi"), F.col("component").alias("group_id"), "group_size")
+
+
+def pair_speed_gap(ping_pairs: DataFrame) -> DataFrame:
+    """How much the two speeds (knots) and courses (degrees, 0 to 180) of each pair differ.
+
+    ``ping_pairs`` are near ping pairs that carry ``cog``. One row per pair key, for its closest ping
+    pair, then the smallest report ids. A gap is NULL where a side has no speed or course; a course of
+    360 means that there is none.
+    """
+    kept = ("sog_a", "sog_b", "cog_a", "cog_b")
+    best = ping_pairs.groupBy(*PAIR_KEY).agg(F.min(F.struct(
+        "distance_m", "report_id_a", "report_id_b", *kept)).alias("best")).select(*PAIR_KEY, "best.*")
+    course = lambda c: F.when((F.col(c) >= 0) & (F.col(c) < 360), F.col(c))
+    turn = F.abs(F.col("cog_a") - F.col("cog_b"))
+    return (best.withColumns({c: course(c) for c in ("cog_a", "cog_b")})
+                .select(*PAIR_KEY, F.abs(F.col("sog_a") - F.col("sog_b")).alias("speed_gap_kn"),
+                        "cog_a", "cog_b", F.when(turn > 180, 360 - turn).otherwise(turn)
+                        .alias("course_gap_deg")))

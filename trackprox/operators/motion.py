@@ -20,19 +20,22 @@ CLEAN_COLUMNS = ("report_id", "mmsi", "name", "ts", "lat", "lon", "sog", "cog")
 _ORDER = ("ts", "report_id")
 
 
-def previous_fix(lines: DataFrame, slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+def previous_fix(lines: DataFrame, slice_s: int = DEFAULT_SLICE_S,
+                 keys: tuple[str, ...] = ("mmsi",)) -> DataFrame:
     """Add ``prev_ts``, ``prev_lat``, ``prev_lon``: the same vessel's previous line in
-    (ts, report_id) order, NULL on its first line. ``is_first`` marks first lines."""
+    (ts, report_id) order, NULL on its first line. ``is_first`` marks first lines. ``keys`` may name
+    further columns that keep sequences of a vessel apart."""
     sliced = lines.withColumn("__slice", time_slice("ts", slice_s))
-    out = with_previous(sliced, ["mmsi"], _ORDER, ["ts", "lat", "lon"], "__slice",
+    out = with_previous(sliced, keys, _ORDER, ["ts", "lat", "lon"], "__slice",
                         first_flag="is_first")
     return out.drop("__slice")
 
 
-def implied_speed(lines: DataFrame, slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+def implied_speed(lines: DataFrame, slice_s: int = DEFAULT_SLICE_S,
+                  keys: tuple[str, ...] = ("mmsi",)) -> DataFrame:
     """Add step distance ``step_m`` (0 on a first line), gap ``gap_h`` (NULL on a first line)
     and ``implied_kn`` = (metres / 1852) / hours when the gap is positive, else 0."""
-    prev = previous_fix(lines, slice_s)
+    prev = previous_fix(lines, slice_s, keys)
     step = F.coalesce(great_circle_m("prev_lat", "prev_lon", "lat", "lon"), F.lit(0.0))
     gap_h = (F.unix_seconds("ts") - F.unix_seconds("prev_ts")) / F.lit(3600.0)
     return (prev.withColumn("step_m", step)
@@ -51,10 +54,11 @@ def jump_kept(rules: CleaningRules = DEFAULT_RULES) -> F.Column:
 
 
 def gps_jump_filter(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,
-                    slice_s: int = DEFAULT_SLICE_S) -> DataFrame:
+                    slice_s: int = DEFAULT_SLICE_S,
+                    keys: tuple[str, ...] = ("mmsi",)) -> DataFrame:
     """Ruled lines without GPS jumps (single pass over the ruled lines)."""
     cols = ruled.columns
-    return implied_speed(ruled, slice_s).filter(jump_kept(rules)).select(*cols)
+    return implied_speed(ruled, slice_s, keys).filter(jump_kept(rules)).select(*cols)
 
 
 def gps_jump_report(ruled: DataFrame, rules: CleaningRules = DEFAULT_RULES,

@@ -78,11 +78,12 @@ def _hot_cells(home: DataFrame, hot_cell_rows: int | None) -> DataFrame | None:
 
 
 def candidate_ping_pairs(pings: DataFrame, bucket_s: int, cell_h: float, cell_w: float,
-                         max_s: int, hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS
-                         ) -> DataFrame:
+                         max_s: int, hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Ping pairs of different vessels in the same or adjacent cells, each unordered pair once,
-    within ``max_s`` seconds. Columns ``<c>_p`` (probe) and ``<c>_h`` (home) per ping column."""
-    base = with_cell_keys(pings.select(*_PING), bucket_s, cell_h, cell_w)
+    within ``max_s`` seconds. Columns ``<c>_p`` (probe) and ``<c>_h`` (home) per ping column, those
+    named in ``carry`` included."""
+    base = with_cell_keys(pings.select(*_PING, *carry), bucket_s, cell_h, cell_w)
     hot = _hot_cells(base, hot_cell_rows)
 
     home = base.select(*[F.col(c).alias(c + "_h") for c in base.columns],
@@ -120,43 +121,46 @@ def candidate_ping_pairs(pings: DataFrame, bucket_s: int, cell_h: float, cell_w:
                .otherwise(F.col("mmsi_p") != F.col("mmsi_h"))
             & (F.abs(F.col("e_p") - F.col("e_h")) <= max_s))
     joined = probe.join(home, cond, "inner")
-    return joined.select(*[F.col(c + s) for s in ("_p", "_h") for c in _PING])
+    return joined.select(*[F.col(c + s) for s in ("_p", "_h") for c in (*_PING, *carry)])
 
 
-def _orient(cand: DataFrame) -> DataFrame:
+def _orient(cand: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Turn probe/home pairs into a/b pairs with the lower vessel id on side a."""
     p_first = F.col("mmsi_p") < F.col("mmsi_h")
     cols = []
-    for c in _PING:
+    for c in (*_PING, *carry):
         cols.append(F.when(p_first, F.col(c + "_p")).otherwise(F.col(c + "_h")).alias(c + "_a"))
         cols.append(F.when(p_first, F.col(c + "_h")).otherwise(F.col(c + "_p")).alias(c + "_b"))
     return cand.select(*cols)
 
 
-def _pair_columns(pairs: DataFrame) -> DataFrame:
+def _pair_columns(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ea, eb = F.unix_seconds("ts_a"), F.unix_seconds("ts_b")
     return pairs.select(
         "mmsi_a", "mmsi_b", "ts_a", "ts_b", "report_id_a", "report_id_b", "name_a", "name_b",
         "lat_a", "lon_a", "lat_b", "lon_b", "sog_a", "sog_b",
         F.abs(ea - eb).alias("time_diff_s"),
         F.timestamp_seconds(F.floor((ea + eb) / 2)).alias("event_ts"),
-        "distance_m")
+        "distance_m", *[c + side for c in carry for side in ("_a", "_b")])
 
 
 def coordinate_prefilter(pings: DataFrame, grid: BoundedGrid, max_s: float = DEFAULT_PAIRS.max_s,
-                         hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                         hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Candidate ping pairs of the coarse grid whose latitudes and longitudes each differ by at
     most ``grid.degree_bound``: what is left to measure before the distance test."""
     cand = _orient(candidate_ping_pairs(pings, grid.bucket_s, grid.cell_deg, grid.cell_deg,
-                                        int(max_s), hot_cell_rows))
+                                        int(max_s), hot_cell_rows, carry), carry)
     return cand.filter((F.abs(F.col("lat_a") - F.col("lat_b")) <= grid.degree_bound)
                        & (F.abs(F.col("lon_a") - F.col("lon_b")) <= grid.degree_bound))
 
 
 def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
                     max_abs_lat: float = 60.0, grid: BoundedGrid | None = None,
-                    hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
-    """Every qualifying ping pair before deduplication (repeated lines multiply).
+                    hot_cell_rows: int | None = DEFAULT_HOT_CELL_ROWS,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every qualifying ping pair before deduplication (repeated lines multiply). Further columns of
+    the pings named in ``carry`` follow as ``<c>_a`` and ``<c>_b``.
 
     Exact mode (``grid`` None): all pairs of pings of two vessels within ``rules.max_s``
     seconds and ``rules.min_m`` to ``rules.max_m`` metres. ``max_abs_lat`` bounds the absolute
@@ -173,16 +177,16 @@ def near_ping_pairs(pings: DataFrame, rules: PairRules = DEFAULT_PAIRS,
                     .otherwise(F.raise_error(F.lit(
                         f"ping latitude beyond the grid bound {max_abs_lat}")).cast("double")))
         cand = _orient(candidate_ping_pairs(src, bucket_s, cell_h, cell_w, int(rules.max_s),
-                                            hot_cell_rows))
+                                            hot_cell_rows, carry), carry)
     else:
-        cand = coordinate_prefilter(pings, grid, rules.max_s, hot_cell_rows)
+        cand = coordinate_prefilter(pings, grid, rules.max_s, hot_cell_rows, carry)
     # The distance comes out of a one-element ``inline`` so it is computed once per
     # candidate: a plain column would be copied into each side of the band test.
     dist = F.inline(F.array(F.struct(
         great_circle_m("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_m"))))
     within = cand.select("*", dist) \
                  .filter(F.col("distance_m").between(rules.min_m, rules.max_m))
-    return _pair_columns(within)
+    return _pair_columns(within, carry)
 
 
 def dedupe_pairs(ping_pairs: DataFrame, with_count: bool = False) -> DataFrame:

@@ -62,12 +62,13 @@ def exact_pairs(clean: DataFrame, settings: SearchSettings = SearchSettings()) -
     return proximity_join(clean, settings.pairs, bound, settings.grid, settings.hot_cell_rows)
 
 
-def as_encounters(pairs: DataFrame) -> DataFrame:
-    """Pair rows in report form: display names and the midpoint position."""
+def as_encounters(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Pair rows in report form: display names and the midpoint position, after the columns
+    ``keys``."""
     return (with_midpoint(pairs)
             .withColumn("name_a", display_name("name_a", "mmsi_a"))
             .withColumn("name_b", display_name("name_b", "mmsi_b"))
-            .select(*ENCOUNTER_COLUMNS))
+            .select(*keys, *ENCOUNTER_COLUMNS))
 
 
 def closest_encounter(clean: DataFrame, settings: SearchSettings = SearchSettings(),

@@ -580,6 +580,28 @@ FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
        AND abs(epoch(event_ts) - epoch(moment_ts)) <= 600)
 WHERE no = 1"""
 
+AREA_CLOSEST_ENCOUNTER_SQL = with_ctes(
+    TYPED, f"""ruled AS (
+  SELECT area_id, report_id, mmsi, name, ts, lat, lon, sog, cog FROM typed JOIN study_areas
+    ON ts BETWEEN {_utc('period_start')} AND {_utc('period_end')}
+   AND {hav_sql('center_lat', 'center_lon', 'lat', 'lon')} / 1000.0 <= radius_nm * 1852.0 / 1000.0
+  WHERE {' AND '.join((VALID, SENTINEL, SPEED_MAX, SPEED_MIN, STATUS, TRANSMITTER, RESCUE))})""",
+    MOTION.replace("PARTITION BY", "PARTITION BY area_id,"),
+    CLEAN.replace("SELECT", "SELECT area_id,"),
+    pairs_cte(extra="AND a.area_id = b.area_id").replace(
+        "SELECT a.mmsi", "SELECT a.area_id, a.mmsi")) + f"""
+SELECT area_id, {ENCOUNTER_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY {CLOSEST_ORDER}, report_id_a,
+                               report_id_b) AS no FROM ppf_pairs)
+WHERE no = 1"""
+
+_COURSE = "CASE WHEN {c} >= 0 AND {c} < 360 THEN {c} END"
+PAIR_SPEED_GAP_SQL = with_ctes(*PAIRS_CHAIN, f"""course AS (
+  SELECT report_id, any_value({_COURSE.format(c='cog')}) AS cog FROM clean GROUP BY report_id)""") + """
+SELECT mmsi_a, mmsi_b, ts_a, ts_b, abs(sog_a - sog_b) AS speed_gap_kn, a.cog AS cog_a, b.cog AS cog_b,
+       least(abs(a.cog - b.cog), 360 - abs(a.cog - b.cog)) AS course_gap_deg
+FROM pairs JOIN course a ON a.report_id = report_id_a JOIN course b ON b.report_id = report_id_b"""
+
 
 # Job name -> reference SQL, for every job whose result SQL can state exactly.
 BY_JOB = {
@@ -640,4 +662,6 @@ BY_JOB = {
     "mooring_areas": MOORING_AREAS_SQL,
     "vessel_motion_profile": VESSEL_MOTION_PROFILE_SQL,
     "encounter_pair_labels": ENCOUNTER_PAIR_LABELS_SQL,
+    "area_closest_encounter": AREA_CLOSEST_ENCOUNTER_SQL,
+    "pair_speed_gap": PAIR_SPEED_GAP_SQL,
 }

@@ -30,7 +30,7 @@ from trackprox.operators.typed import typed_lines
 from trackprox.params import DEFAULT_AREA, BoundedGrid, PairRules
 from trackprox.plans import closest as cl
 from trackprox.plans import report as rp
-from trackprox.plans import pair_table
+from trackprox.plans import area_search, pair_table
 from trackprox.plans.clean_store import CleanStore, arrival_day
 from trackprox.plans.materialize import keep, new_folder
 from trackprox.plans.vessel_register import VesselRegister
@@ -304,29 +304,15 @@ def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest encounter in each study area, with the area's own circle and period.
+    """The closest encounter in each study area, with the area's own circle and period."""
+    return area_search.area_closest_encounter(
+        typed(spark, data_dir), spark.read.parquet(_table(data_dir, "study_areas")))
 
-    The areas table is small and fixed (one row per study area): its rows become the
-    parameters of one search per area, and the results are combined.
-    """
-    from trackprox.params import StudyArea
-    areas = spark.read.parquet(_table(data_dir, "study_areas")).select(
-        "area_id", "center_lat", "center_lon", "radius_nm",
-        F.date_format(F.to_utc_timestamp("period_start", spark.conf.get(
-            "spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss").alias("start"),
-        F.date_format(F.to_utc_timestamp("period_end", spark.conf.get(
-            "spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss").alias("end"))
-    raw = positions(spark, data_dir)
-    out = None
-    for a in areas.orderBy("area_id").toLocalIterator():
-        area = StudyArea(a["center_lat"], a["center_lon"], a["radius_nm"] * 1852.0,
-                         a["start"], a["end"])
-        s = cl.SearchSettings(area=area)
-        one = cl.closest_encounter(cl.clean_table(raw, s), s) \
-                .select(F.lit(a["area_id"]).cast("long").alias("area_id"),
-                        *cl.ENCOUNTER_COLUMNS)
-        out = one if out is None else out.unionByName(one)
-    return out
+
+def pair_speed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the speeds and courses of each exact pair differ, to tell convoys from crossings."""
+    return enc.pair_speed_gap(proximity.near_ping_pairs(
+        clean(spark, data_dir), DEFAULT.pairs, _MAX_LAT, carry=("cog",)))
 
 
 # ---- tracks and report -------------------------------------------------------------------
