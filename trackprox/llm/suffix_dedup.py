@@ -5,6 +5,10 @@ at both places. A first pass counts these hashes; the second sends the text arou
 again to the task that owns the hash, so equal strings always meet. There, the text is cut into
 shards. Each gets a suffix array; neighbours with a common prefix of ``LENGTH`` bytes are repeats.
 Strings that are single in a shard are looked up in the other shards' arrays by binary search.
+
+A passage or a group of copies can give one hash to a large share of all documents, more than a task
+can hold. The text around such a hash is merged where it is equal, and its strings are compared by
+their own hashes, over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from trackprox.plans.materialize import keep
 LENGTH, GRAM = 200, 96
 #: Bytes of a shard, and of text that a task gets on average.
 SHARD = 1 << 22
+#: Places of a hash from which on the text around it is spread over tasks: about a shard of text.
+CROWDED = SHARD // (LENGTH + GRAM)
 #: The filter of repeated hashes has 2**FILTER_BITS bits: 8 MB.
 FILTER_BITS = 26
 
@@ -59,8 +65,9 @@ def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(n[k:k + (1 << 16)])], ["mark", "n"])
 
 
-def _regions(again: np.ndarray):
-    """Rows (mark, doc_id, begin, count, text): ``count`` neighbouring strings with one mark."""
+def _regions(again: np.ndarray, crowded: np.ndarray, wanted: bool):
+    """Rows (mark, doc_id, begin, count, text): ``count`` neighbouring strings with one mark, either of
+    the crowded marks (``wanted``) or of the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -69,7 +76,8 @@ def _regions(again: np.ndarray):
             edge[bounds] = True
             begin = np.flatnonzero(edge[:-1])
             count = np.diff(np.append(begin, len(least)))
-            pick = (least[begin] > 0) & may_contain(again, least[begin])
+            pick = ((least[begin] > 0) & may_contain(again, least[begin])
+                    & (may_contain(crowded, least[begin]) == wanted))
             begin, count = begin[pick], count[pick]
             doc = np.searchsorted(bounds, begin, "right") - 1
             raw = data.tobytes()
@@ -163,6 +171,23 @@ def _repeats(table: pa.Table) -> pa.Table:
                      "begin": pa.array(np.concatenate(begins)), "end": pa.array(np.concatenate(ends))})
 
 
+def _spread_repeats(regions: DataFrame) -> DataFrame:
+    """The rows of ``_repeats`` for text around crowded marks. No group of rows meets in one task."""
+    md5 = lambda text: F.unhex(F.md5(text))
+    held = keep(regions.select("doc_id", "begin", "text", md5("text").alias("id")))
+    strings = held.groupBy("id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("n")).select(
+        "id", "n", "text", F.explode(F.sequence(F.lit(0), F.length("text") - LENGTH)).alias("at")).select(
+        "id", "n", "at", md5(F.substring("text", F.col("at") + 1, F.lit(LENGTH))).alias("string"))
+    again = strings.groupBy("string").agg(F.sum("n").alias("n")).filter("n > 1")
+    # Neighbouring strings make one span: it begins where none is before and ends where none follows.
+    runs = strings.join(again, "string", "left_semi").groupBy("id").agg(
+        F.sort_array(F.collect_list("at")).alias("at")).select("id", F.inline(F.arrays_zip(
+            F.array_except("at", F.transform("at", lambda k: k + 1)).alias("first"),
+            F.array_except("at", F.transform("at", lambda k: k - 1)).alias("last"))))
+    return held.join(runs, "id").select("doc_id", (F.col("begin") + F.col("first")).alias("begin"),
+                                        (F.col("begin") + F.col("last") + LENGTH).alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, n_bytes, removed, kept): spans that go, and what is left of each text."""
     for batch in batches:
@@ -199,12 +224,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     marks = keep(docs.mapInArrow(_count_marks, "mark long, n long").groupBy("mark")
                      .agg(F.sum("n").alias("n")).filter("n > 1"))
     again = key_filter(marks, "mark", FILTER_BITS)
-    places = marks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hot = F.col("n") > CROWDED
+    crowded = key_filter(marks.filter(hot), "mark")
+    places = marks.filter(~hot).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tasks = max(1, places * (LENGTH + GRAM) // SHARD)
-    regions = docs.mapInArrow(_regions(again), f"mark long, doc_id {kind}, begin long, count long, "
-                                               "text binary")
-    spans = (regions.groupBy(F.pmod("mark", F.lit(tasks)).alias("task")).applyInArrow(
-        _repeats, f"doc_id {kind}, begin long, end long").groupBy("doc_id")
-        .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+    regions = lambda wanted: docs.mapInArrow(
+        _regions(again, crowded, wanted), f"mark long, doc_id {kind}, begin long, count long, text binary")
+    found = regions(False).groupBy(F.pmod("mark", F.lit(tasks)).alias("task")).applyInArrow(
+        _repeats, f"doc_id {kind}, begin long, end long")
+    if crowded.any():
+        found = found.unionByName(_spread_repeats(regions(True)))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return docs.join(spans, "doc_id", "left").mapInArrow(
         _cut, f"doc_id {kind}, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary")
