@@ -138,6 +138,13 @@ class Shard:
         return out
 
 
+def _repeats_inside(text: bytes) -> bool:
+    """Whether a stretch may hold one of its strings twice. The bytes that all its strings share would
+    then be there twice."""
+    count = len(text) - LENGTH + 1
+    return count > LENGTH - GRAM + 1 or text.find(text[count - 1:LENGTH], count) >= 0
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Rows (doc_id, begin, end): bytes covered by strings that occur again."""
     table = table.combine_chunks()
@@ -147,17 +154,23 @@ def _repeats(table: pa.Table) -> pa.Table:
     which = np.array([number.setdefault(t, len(number)) for t in texts])
     distinct, times = list(number), np.bincount(which)
     counts = np.array([len(t) - LENGTH + 1 for t in distinct])
-    part = np.cumsum([len(t) for t in distinct]) // SHARD
-    shards = [Shard([distinct[k] for k in own], counts[own])
-              for own in (np.flatnonzero(part == p) for p in np.unique(part))]
-    for k, shard in enumerate(shards):
-        for other in shards[k + 1:]:
+    # Equal strings have equal marks, so the only stretch with a mark has nothing to be compared with.
+    _, first = np.unique(which, return_index=True)
+    _, mark, stretches = np.unique(table["mark"].to_numpy()[first], return_inverse=True,
+                                   return_counts=True)
+    open_ = np.array([n > 1 or _repeats_inside(t) for n, t in zip(stretches[mark].tolist(), distinct)])
+    rest = np.flatnonzero(open_)
+    part = np.cumsum([len(distinct[k]) for k in rest]) // SHARD
+    shards = [(own, Shard([distinct[k] for k in own], counts[own]))
+              for own in (rest[part == p] for p in np.unique(part))]
+    for k, (_, shard) in enumerate(shards):
+        for _, other in shards[k + 1:]:
             shard.merge(other)
-    hits, k = [], 0
-    for shard in shards:
-        for a in shard.first.tolist():
-            hits.append(np.ones(counts[k], bool) if times[k] > 1 else shard.again[a:a + counts[k]])
-            k += 1
+    hits = [np.full(c, n > 1) for c, n in zip(counts.tolist(), times.tolist())]
+    for own, shard in shards:
+        for k, a in zip(own.tolist(), shard.first.tolist()):
+            if times[k] == 1:
+                hits[k] = shard.again[a:a + counts[k]]
     edges = []
     for hit in hits:
         edge = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
