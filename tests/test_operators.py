@@ -182,6 +182,17 @@ def test_exact_join_equals_brute_force(spark, seed):
         assert math.isclose(got[k][0], v[0], rel_tol=1e-12) and got[k][1:] == v[1:]
 
 
+def test_few_copies_of_a_ping_are_sent_around(spark):
+    rnd = random.Random(3)
+    rows = [(i + 1, i % 50, None, T0 + dt.timedelta(seconds=rnd.randint(0, 80_000)),
+             55.6 + rnd.uniform(-0.3, 0.3), 14.2 + rnd.uniform(-0.3, 0.3), 3.0, 0.0)
+            for i in range(2000)]
+    keyed = proximity.with_cell_keys(spark.createDataFrame(rows, PING), 120, 0.0045, 0.008)
+    probes = proximity.block_probes(keyed)
+    assert len(rows) < probes.count() < 3 * len(rows)
+    assert probes.select("report_id_p", "kt_p", "ky_p", "kx_p").distinct().count() == probes.count()
+
+
 def test_bounded_pairs_are_exact_pairs(spark):
     rnd = random.Random(7)
     rows = [(i + 1, rnd.randint(1, 8), None, T0 + dt.timedelta(seconds=rnd.randint(0, 600)),
