@@ -263,3 +263,27 @@ def test_crowded_day_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.unset(size)
     assert pair_table.read_pair_table(spark, path).count() == 40_000
     assert len(list((tmp_path / "pairs" / f"day={day}").glob("*.parquet"))) > 1
+
+
+def test_verdicts_search_for_pairs_once(spark):
+    from trackprox.operators.learn import classify_encounters
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    rows = [(k, 100 + k, "A", "B", T0 + dt.timedelta(minutes=m), 1.0 + 40 * (k % 2), 10, 3.0, 4.0)
+            for k in range(1, 25) for m in range(3)]
+    pairs = spark.createDataFrame(
+        rows, "mmsi_a long, mmsi_b long, name_a string, name_b string, event_ts timestamp, "
+              "distance_m double, time_diff_s long, sog_a double, sog_b double")
+    # Verdicts made up for the test.
+    reviews = spark.createDataFrame(
+        [(k, 100 + k, T0.date(), ("artefact", "accidental")[k % 2]) for k in range(1, 21)],
+        "mmsi_a long, mmsi_b long, event_day date, verdict string")
+    got = classify_encounters(pairs.mapInPandas(counted, pairs.schema), reviews).collect()
+    assert {r.mmsi_lo: r.verdict for r in got} == {
+        k: ("artefact", "accidental")[k % 2] for k in range(1, 25)}
+    assert read.value == len(rows)
