@@ -5,7 +5,7 @@ from __future__ import annotations
 from trackprox.operators.typed import typed_lines
 from trackprox.params import StudyArea
 from trackprox.plans import closest as cl
-from trackprox.plans import jobs
+from trackprox.plans import area_search, jobs
 from trackprox.plans.area_search import area_cells, area_closest_encounter
 
 AREAS = ("area_id long, center_lat double, center_lon double, radius_nm double, "
@@ -46,3 +46,17 @@ def test_cells_of_circles_at_the_date_line_and_a_pole(spark):
     assert {(r.y, r.x) for r in cells.filter("area_id = 1").collect()} == {
         (0, 179), (0, 180)}
     assert cells.filter("area_id = 2 and y = 89").count() == 360
+
+
+def test_search_sends_no_names(spark, sf001, monkeypatch):
+    searched, search = [], area_search.near_ping_pairs
+
+    def near(pings, *args, **kwargs):
+        searched.append(pings)
+        return search(pings, *args, **kwargs)
+
+    monkeypatch.setattr(area_search, "near_ping_pairs", near)
+    area = (1, 55.225, 14.245, 50.0, "2021-12-01 00:00:00", "2021-12-31 23:59:59")
+    (found,) = area_closest_encounter(jobs.typed(spark, sf001), areas_of(spark, [area])).collect()
+    assert searched[0].filter("name is not null or sog is not null").isEmpty()
+    assert found.name_a and found.name_b and found.sog_a is not None

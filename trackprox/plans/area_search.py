@@ -3,7 +3,8 @@
 Areas are rows of a table: a circle and a closed period each. They are spread over cells of a degree,
 so each line meets only the areas near it. The jump rule sees the lines of one area at a time, as in a
 search of that area alone. A ping that several areas share takes part in the pair search once, with
-the set of its areas; a pair counts for the areas that both of its pings have.
+the set of its areas; a pair counts for the areas that both of its pings have. Names and speeds stay
+out of the search; they are looked up for the encounters that it finds.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from trackprox.plans.materialize import keep
 
 # Widens the cells of a circle, so that rounding never loses a point on it.
 _HAIR = 1e-6
+# What the search needs of a line, and what an encounter tells besides.
+_FIX = ("report_id", "mmsi", "ts", "lat", "lon")
+_TOLD = {"name": "string", "sog": "double"}
 
 
 def _degree(longitude: Column) -> Column:
@@ -56,6 +60,20 @@ def ruled_lines_by_area(typed: DataFrame, areas: DataFrame, settings: SearchSett
         "area_id", *CLEAN_COLUMNS)
 
 
+def _with_told(best: DataFrame, ruled: DataFrame) -> DataFrame:
+    """One pair for each area, with the names and speeds that its two lines told."""
+    sides = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), *[
+        F.col(c + side).alias("own_" + c) for c in _FIX]) for side in ("_a", "_b")]))
+    asked = best.select(F.col("area_id").alias("area"), sides)
+    same = [F.col("own_" + c).eqNullSafe(F.col(c)) for c in _FIX]
+    # Copies of a line tell the same.
+    told = ruled.join(asked, [F.col("area_id") == F.col("area"), *same]).groupBy("area_id").agg(*[
+        F.first(F.when(F.col("side") == side, F.struct(*_TOLD)), ignorenulls=True).alias("told" + side)
+        for side in ("_a", "_b")])
+    return best.join(told, "area_id").withColumns({
+        c + side: F.col("told" + side)[c] for side in ("_a", "_b") for c in _TOLD})
+
+
 def area_closest_encounter(typed: DataFrame, areas: DataFrame,
                            settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The closest encounter of each area that has one: ``area_id`` and the columns of an encounter.
@@ -65,13 +83,17 @@ def area_closest_encounter(typed: DataFrame, areas: DataFrame,
     """
     # Read twice by the jump rule, so the text is parsed before.
     ruled = keep(ruled_lines_by_area(typed, areas, settings))
-    clean = gps_jump_filter(ruled, settings.rules, keys=("area_id", "mmsi"))
+    clean = gps_jump_filter(ruled.select("area_id", *_FIX), settings.rules, keys=("area_id", "mmsi"))
     # Lines with one report id are copies.
     pings = keep(clean.groupBy("report_id").agg(
-        *[F.first(c).alias(c) for c in CLEAN_COLUMNS if c != "report_id"],
+        *[F.first(c).alias(c) for c in _FIX if c != "report_id"],
         F.collect_set("area_id").alias("areas")))
     bound = pings.agg(F.max(F.abs("lat"))).first()[0] or 0.0
-    pairs = near_ping_pairs(pings, settings.pairs, bound, settings.grid, settings.hot_cell_rows,
+    untold = pings.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _TOLD.items()])
+    pairs = near_ping_pairs(untold, settings.pairs, bound, settings.grid, settings.hot_cell_rows,
                             carry=("areas",))
     shared = F.explode(F.array_intersect("areas_a", "areas_b")).alias("area_id")
-    return as_encounters(closest_per(pairs.select("*", shared), ["area_id"]), "area_id")
+    # A row for each area, so small that the lines need not be shuffled to look it up.
+    best = keep(closest_per(pairs.select("*", shared), ["area_id"]).drop(
+        *[c + side for c in _TOLD for side in ("_a", "_b")]))
+    return as_encounters(_with_told(best, ruled), "area_id")
