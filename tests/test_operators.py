@@ -287,3 +287,20 @@ def test_verdicts_search_for_pairs_once(spark):
     assert {r.mmsi_lo: r.verdict for r in got} == {
         k: ("artefact", "accidental")[k % 2] for k in range(1, 25)}
     assert read.value == len(rows)
+
+
+def test_episodes_search_for_pairs_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    # Two vessels near each other at midnight, and again an hour later.
+    start = dt.datetime(2021, 12, 3, 23, 58)
+    rows = [(1, 2, start + dt.timedelta(minutes=m), 10.0 + m) for m in (0, 3, 6, 66, 68)]
+    pairs = spark.createDataFrame(rows, "mmsi_a long, mmsi_b long, event_ts timestamp, distance_m double")
+    got = encounters.encounter_episodes(pairs.mapInPandas(counted, pairs.schema)).collect()
+    assert sorted((r.episode_no, r.n_pairs, r.min_distance_m) for r in got) == [(0, 3, 10.0), (1, 2, 76.0)]
+    assert read.value == len(rows)

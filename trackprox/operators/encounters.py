@@ -10,6 +10,7 @@ from trackprox.functions.timefmt import utc_day
 from trackprox.operators.components import connected_components
 from trackprox.operators.proximity import CLOSEST_ORDER, PAIR_COLUMNS, PAIR_KEY
 from trackprox.operators.sequence import number_runs, with_previous
+from trackprox.plans.materialize import keep
 
 _VESSELS = ("mmsi_a", "mmsi_b")
 
@@ -86,8 +87,9 @@ def encounter_episodes(pairs: DataFrame, max_gap_s: int = 600, slice_s: int = 86
                | F.lower(F.coalesce("name_b", F.lit(""))).contains(with_rescue))
         aggs.append(F.max(hit).alias("__hit"))
     per_time = pairs.groupBy(*_VESSELS, "event_ts").agg(*aggs)
-    base = per_time.withColumn("__slice", F.floor(F.unix_seconds("event_ts") / slice_s)
-                               .cast("long"))
+    # Read several times below; the search for pairs must not run again each time.
+    base = keep(per_time.withColumn("__slice", F.floor(F.unix_seconds("event_ts") / slice_s)
+                                    .cast("long")))
     prev = with_previous(base, list(_VESSELS), ["event_ts"], ["event_ts"], "__slice",
                          first_flag="__first")
     gap = F.unix_seconds("event_ts") - F.unix_seconds("prev_event_ts")
