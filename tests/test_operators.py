@@ -304,3 +304,13 @@ def test_episodes_search_for_pairs_once(spark):
     got = encounters.encounter_episodes(pairs.mapInPandas(counted, pairs.schema)).collect()
     assert sorted((r.episode_no, r.n_pairs, r.min_distance_m) for r in got) == [(0, 3, 10.0), (1, 2, 76.0)]
     assert read.value == len(rows)
+
+
+def test_jump_rule_shuffles_lines_once(spark, tmp_path):
+    lines = pings(spark, [(1, T0 + dt.timedelta(minutes=40 * k), 55.2, 14.2) for k in range(4)])
+    lines.write.parquet(str(tmp_path / "lines"))
+    found = motion.previous_fix(spark.read.parquet(str(tmp_path / "lines")))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert [r.prev_ts for r in found.orderBy("ts").collect()] == [None] + [
+        r.ts for r in lines.orderBy("ts").collect()][:-1]
