@@ -193,6 +193,19 @@ def test_few_copies_of_a_ping_are_sent_around(spark):
     assert probes.select("report_id_p", "kt_p", "ky_p", "kx_p").distinct().count() == probes.count()
 
 
+def test_search_shuffles_its_pings_once(spark):
+    rnd = random.Random(4)
+    rows = [(i + 1, i % 50, None, T0 + dt.timedelta(seconds=rnd.randint(0, 80_000)),
+             55.6 + rnd.uniform(-0.3, 0.3), 14.2 + rnd.uniform(-0.3, 0.3), 3.0, 0.0)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, PING)
+    keyed = proximity.with_cell_keys(df, 120, 0.0045, 0.008)
+    assert proximity.block_probes(keyed).count() < 1.6 * len(rows)
+    found = proximity.near_ping_pairs(df, max_abs_lat=56.1)
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounded_pairs_are_exact_pairs(spark):
     rnd = random.Random(7)
     rows = [(i + 1, rnd.randint(1, 8), None, T0 + dt.timedelta(seconds=rnd.randint(0, 600)),
