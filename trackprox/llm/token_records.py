@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +52,16 @@ class Tokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.end = self._pack([end_id])
+        self.size = np.dtype(self.kind).itemsize
+        self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
-
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [self._pack(x.ids) for x in
-                self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # The fast way gives the same ids without their places in the text.
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(ids), self.kind).tobytes()
+        ends = list(accumulate((len(x) * self.size for x in ids), initial=0))
+        return [data[a:b] for a, b in pairwise(ends)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id. The tokenizer never joins a word with the space
